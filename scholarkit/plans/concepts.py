@@ -102,7 +102,12 @@ def concept_depths(concepts: DataFrame, ancestors: DataFrame, max_rounds: int =
             "concept_id", F.coalesce("nd", F.lit(0)).alias("depth")
         )
         new = cut_lineage(new)
-        changed = new.join(depth, "concept_id").where(new["depth"] != depth["depth"]).limit(1).count()
+        changed = (
+            new.join(depth.withColumnRenamed("depth", "_old"), "concept_id")
+            .where(F.col("depth") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
         depth = new
         if changed == 0:
             return depth
