@@ -150,3 +150,13 @@ WITH top AS (
 SELECT work_id, count(DISTINCT descriptor_ui) AS "Mesh_D_Count"
 FROM works_mesh WHERE work_id IN (SELECT work_id FROM top) GROUP BY work_id
 """
+
+
+def collect_pandas(df: DataFrame, n: int):
+    """At most ``n`` rows as a pandas DataFrame on the driver; the bound is required.
+
+    Integer columns holding NULL arrive as float64, exact only up to 2^53.
+    """
+    if n is None or n < 0:
+        raise ValueError("collect_pandas needs a non-negative row bound")
+    return df.limit(n).toPandas()
