@@ -4,7 +4,8 @@ Each table is stored under its lower-case name.  Columns are listed in file
 order as ``name TYPE``; ``NOT NULL`` marks a declared-required column.  Two
 deliberate widenings against the snapshot's original declaration: every ``mag``
 column is BIGINT (values exceed 2^31) and ``updated_date`` is a TIMESTAMP (the
-delivered data carries a time of day).
+delivered data carries a time of day).  The URL form of an entity id is kept in
+the ``original_id`` column of each external-id table.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ from pyspark.sql import types as T
 # The declared schemas, in the snapshot's own table order.
 DECLARED = {
     "authors": "id BIGINT NOT NULL, orcid STRING, display_name STRING, display_name_alternatives STRING, works_count INT, cited_by_count INT, last_known_institution STRING, works_api_url STRING NOT NULL, updated_date TIMESTAMP",
-    "authors_ids": "author_id BIGINT NOT NULL, openalex STRING, orcid STRING, scopus STRING, twitter STRING, wikipedia STRING, mag BIGINT",
+    "authors_ids": "author_id BIGINT NOT NULL, original_id STRING, orcid STRING, scopus STRING, twitter STRING, wikipedia STRING, mag BIGINT",
     "authors_counts_by_year": "author_id BIGINT NOT NULL, year INT NOT NULL, works_count INT, cited_by_count INT",
     "concepts": "id BIGINT NOT NULL, wikidata STRING, display_name STRING, level INT, description STRING, works_count INT, cited_by_count INT, image_url STRING, image_thumbnail_url STRING, works_api_url STRING NOT NULL, updated_date TIMESTAMP",
     "concepts_ancestors": "concept_id BIGINT NOT NULL, ancestor_id STRING NOT NULL",
     "concepts_counts_by_year": "concept_id BIGINT NOT NULL, year INT NOT NULL, works_count INT, cited_by_count INT",
-    "concepts_ids": "concept_id BIGINT NOT NULL, openalex STRING, wikidata STRING, wikipedia STRING, umls_aui STRING, umls_cui STRING NOT NULL, mag BIGINT",
+    "concepts_ids": "concept_id BIGINT NOT NULL, original_id STRING, wikidata STRING, wikipedia STRING, umls_aui STRING, umls_cui STRING NOT NULL, mag BIGINT",
     "concepts_related_concepts": "concept_id BIGINT NOT NULL, related_concept_id BIGINT NOT NULL, score FLOAT",
     "institutions": "id BIGINT NOT NULL, ror STRING, display_name STRING, country_code STRING, type STRING, homepage_url STRING, image_url STRING, image_thumbnail_url STRING, display_name_acronyms STRING, display_name_alternatives STRING, works_count INT, cited_by_count INT, works_api_url STRING NOT NULL, updated_date TIMESTAMP",
     "institutions_associated_institutions": "institution_id BIGINT NOT NULL, associated_institution_id BIGINT NOT NULL, relationship STRING",
     "institutions_counts_by_year": "institution_id BIGINT NOT NULL, year INT NOT NULL, works_count INT, cited_by_count INT",
     "institutions_geo": "institution_id BIGINT NOT NULL, city STRING, geonames_city_id STRING, region STRING, country_code STRING, country STRING, latitude FLOAT, longitude FLOAT",
-    "institutions_ids": "institution_id BIGINT NOT NULL, openalex STRING, ror STRING, grid STRING, wikipedia STRING, wikidata STRING, mag BIGINT",
+    "institutions_ids": "institution_id BIGINT NOT NULL, original_id STRING, ror STRING, grid STRING, wikipedia STRING, wikidata STRING, mag BIGINT",
     "works": "id BIGINT NOT NULL, doi STRING, title STRING, display_name STRING, publication_year INT, publication_date STRING, type STRING, cited_by_count INT, is_retracted BOOLEAN, is_paratext BOOLEAN, cited_by_api_url STRING, abstract_inverted_index STRING",
     "works_authorships": "work_id BIGINT NOT NULL, author_position STRING, author_id STRING, institution_id STRING",
     "works_alternate_host_venues": "work_id BIGINT NOT NULL, alternate_host_venue BIGINT NOT NULL",
@@ -41,7 +42,7 @@ DECLARED = {
     "works_referenced_works": "work_id BIGINT NOT NULL, referenced_work_id BIGINT NOT NULL",
     "venues": "id BIGINT NOT NULL, issn_l STRING, issn STRING, display_name STRING, publisher STRING, works_count INT, cited_by_count INT, is_oa BOOLEAN, is_in_doaj BOOLEAN, homepage_url STRING, works_api_url STRING, updated_date TIMESTAMP",
     "venues_counts_by_year": "venue_id BIGINT NOT NULL, year INT NOT NULL, works_count INT, cited_by_count INT",
-    "venues_ids": "venue_id BIGINT NOT NULL, openalex STRING, issn_l STRING, issn STRING, mag BIGINT",
+    "venues_ids": "venue_id BIGINT NOT NULL, original_id STRING, issn_l STRING, issn STRING, mag BIGINT",
 }
 
 # The twelve tables a delivered snapshot carries, in load order.

@@ -28,6 +28,11 @@ def filter_like(df: DataFrame, column: str, pattern: str, ignore_case: bool = Fa
     return df.where(c.ilike(pattern) if ignore_case else c.like(pattern))
 
 
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose column equals ``value`` (pushed to the scan as an equality filter)."""
+    return df.where(F.col(column) == F.lit(value))
+
+
 def title_search(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN, n: int = 10) -> DataFrame:
     """Up to ``n`` full works rows whose display_name contains ``pattern``, case-sensitively."""
     works = Snapshot(spark, root)["works"]
