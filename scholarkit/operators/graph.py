@@ -32,30 +32,34 @@ def pagerank(
     graph, stops changing after as many rounds as the longest citation chain.
     Iterates until the L1 change of y, relative to its sum, is below ``tol``.
     """
-    nodes = cut_lineage(nodes.select("id").repartition("id"))
+    nodes = cut_lineage(nodes.select("id"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Edges carry their source's out-degree and stay partitioned by source.
-    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", "deg").repartition("src"))
-    y = cut_lineage(nodes.select("id", F.lit(1.0).alias("y")).repartition("id"))
+    # Edges carry their source's out-degree; they are the only large input of a round.
+    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", "deg"))
+    # Only nodes with in-links change: every other node keeps y = 1, so a round
+    # is one join of the edges with the changing values and one aggregation.
+    y = None
     for round_no in range(1, max_rounds + 1):
-        contrib = (
-            weighted.join(y.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("y") / F.col("deg")).alias("_in"))
+        sources = weighted if y is None else weighted.join(y.withColumnRenamed("id", "src"), "src", "left")
+        value = F.lit(1.0) if y is None else F.coalesce("y", F.lit(1.0))
+        new = sources.groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(1.0) + F.lit(damping) * F.sum(value / F.col("deg"))).alias("y")
         )
-        new = nodes.join(contrib, "id", "left").select(
-            "id", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("y")
-        ).repartition("id")
         new = cut_lineage(new) if round_no % checkpoint_every == 0 else new.persist()
-        change, total = new.join(y.withColumnRenamed("y", "_old"), "id").agg(
-            F.sum(F.abs(F.col("y") - F.col("_old"))), F.sum("y")
-        ).first()
-        y.unpersist()
+        if y is None:
+            change, total = new.agg(F.sum(F.col("y") - F.lit(1.0)), F.sum("y")).first()
+        else:
+            change, total = new.join(y.withColumnRenamed("y", "_old"), "id", "left").agg(
+                F.sum(F.abs(F.col("y") - F.coalesce("_old", F.lit(1.0)))), F.sum("y")
+            ).first()
+            y.unpersist()
         y = new
         if total is None or change <= tol * total:
             break
-    total = y.agg(F.sum("y")).first()[0] or 1.0
-    return y.select("id", (F.col("y") / F.lit(total)).alias("rank"))
+    full = nodes.join(y, "id", "left") if y is not None else nodes.withColumn("y", F.lit(1.0))
+    full = full.select("id", F.coalesce("y", F.lit(1.0)).alias("y"))
+    total = full.agg(F.sum("y")).first()[0] or 1.0
+    return full.select("id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
 def min_label_components(links: DataFrame, node: str, hub: str, max_rounds: int = 1000) -> DataFrame:
