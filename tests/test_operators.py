@@ -82,9 +82,9 @@ def numpy_pagerank(nodes, edges, d=0.85):
 def test_pagerank_matches_power_iteration(spark):
     rng = random.Random(11)
     nodes = list(range(40))
-    edges = sorted({(rng.randrange(40), rng.randrange(40)) for _ in range(90)})
-    edges = [(a, b) for a, b in edges if a != b] + [(39, 0), (0, 39)]  # a cycle
-    edges = sorted(set(edges))
+    # Citation-like: newer works cite older ones, plus one back-filled cycle.
+    pairs = {(rng.randrange(40), rng.randrange(40)) for _ in range(90)}
+    edges = sorted({(max(a, b), min(a, b)) for a, b in pairs if a != b} | {(3, 30)})
     ndf = spark.createDataFrame([(v,) for v in nodes], "id long")
     edf = spark.createDataFrame(edges, "src long, dst long")
     got = {r.id: r.rank for r in pagerank(ndf, edf).collect()}
