@@ -33,11 +33,21 @@ def test_pair_counts_with_hot_group_split_into_blocks(spark):
     rows += [(g, rng.randrange(400)) for g in range(1, 200) for _ in range(rng.randrange(1, 6))]
     rows += [(5, 7), (5, 7), (None, 3), (6, None)]  # repeats and NULLs
     df = spark.createDataFrame(rows, "g long, i long")
-    for min_count in (1, 2):
+    for min_count in (1, 2, 3):
         got = pair_counts(df, "g", "i", min_count, block_size=16)
         assert {(r.item_a, r.item_b): r.n for r in got.collect()} == brute_pairs(rows, min_count)
 
 
+def test_repeated_pairs_with_several_heavy_groups(spark):
+    rng = random.Random(9)
+    rows = [(h, i) for h in range(4) for i in rng.sample(range(120), 70)]  # four heavy groups
+    rows += [(g, rng.randrange(120)) for g in range(10, 300) for _ in range(rng.randrange(1, 5))]
+    df = spark.createDataFrame(rows, "g long, i long")
+    for min_count in (2, 3):
+        got = pair_counts(df, "g", "i", min_count, block_size=16, heavy_size=20)
+        assert {(r.item_a, r.item_b): r.n for r in got.collect()} == brute_pairs(rows, min_count)
+
+
 def test_latest_by_key_prefers_newest_and_dated(spark):
     rows = [
         (1, "old", "2020-01-01 00:00:00"),
