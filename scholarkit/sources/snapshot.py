@@ -62,6 +62,11 @@ class Snapshot:
     def tables(self, names=catalog.CORE_TABLES) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
+    def register_views(self, names=catalog.CORE_TABLES) -> None:
+        """Expose the tables as session temporary views for ``spark.sql`` queries."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
 
 def open_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every core table, read by declared schema with list arrays appended.

@@ -48,3 +48,9 @@ def test_collect_pandas_needs_a_bound(spark, small_root):
     assert len(explore.collect_pandas(works, 5)) == 5
     with pytest.raises(ValueError):
         explore.collect_pandas(works, None)
+
+
+def test_snapshot_views_answer_sql(spark, small_root):
+    Snapshot(spark, small_root).register_views()
+    n = spark.sql("SELECT count(*) FROM works w JOIN works_referenced_works r ON w.id = r.work_id").first()[0]
+    assert n == explore.citation_join_all(spark, small_root).count()
