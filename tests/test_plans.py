@@ -54,3 +54,12 @@ def test_snapshot_views_answer_sql(spark, small_root):
     Snapshot(spark, small_root).register_views()
     n = spark.sql("SELECT count(*) FROM works w JOIN works_referenced_works r ON w.id = r.work_id").first()[0]
     assert n == explore.citation_join_all(spark, small_root).count()
+
+
+def test_command_line_runs_a_job(spark, small_root, scratch):
+    from scholarkit import cli
+
+    assert "citation_pagerank" in cli.jobs() and "read_table" not in cli.jobs()
+    cli.main(["incoming_citation_counts", small_root, f"{scratch}/out"])
+    refs = Snapshot(spark, small_root)["works_referenced_works"]
+    assert spark.read.parquet(f"{scratch}/out").count() == refs.select("referenced_work_id").distinct().count()
