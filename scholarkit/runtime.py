@@ -42,9 +42,9 @@ def shared_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.checkpoint`` at the shared root and return it."""
     sc = spark.sparkContext
-    current = sc._jsc.getCheckpointDir()
-    if current.isPresent():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = shared_root(spark) + "/checkpoints"
     sc.setCheckpointDir(root)
     return root
