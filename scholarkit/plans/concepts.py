@@ -44,15 +44,25 @@ def concept_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concept_rollup_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Works tagged with each concept directly and through any descendant."""
+    """Works tagged with each concept directly and through any descendant.
+
+    One pass over the tags: every tag is lifted to its own concept (direct) and
+    to each of its ancestors through the broadcast hierarchy, and one
+    aggregation counts distinct works of both kinds.
+    """
     snap = Snapshot(spark, root)
-    tags = concept_works(snap["works_concepts"])
-    links = broadcast_if_small(ancestor_links(snap["concepts_ancestors"]), DIMENSION_ROWS)
-    lifted = tags.join(links, "concept_id").select(F.col("ancestor_id").alias("concept_id"), "work_id")
-    direct = tags.groupBy("concept_id").agg(F.count(F.lit(1)).alias("n_direct"))
-    rollup = tags.unionByName(lifted).groupBy("concept_id").agg(F.count_distinct("work_id").alias("n_rollup"))
     concepts = snap["concepts"].select(F.col("id").alias("concept_id"), "level")
-    out = concepts.join(direct, "concept_id", "left").join(rollup, "concept_id", "left")
+    lifts = ancestor_links(snap["concepts_ancestors"]).withColumn("direct", F.lit(False)).unionByName(
+        concepts.select("concept_id", F.col("concept_id").alias("ancestor_id"), F.lit(True).alias("direct"))
+    )
+    lifted = snap["works_concepts"].select("concept_id", "work_id").join(
+        broadcast_if_small(lifts, DIMENSION_ROWS), "concept_id"
+    )
+    counts = lifted.groupBy(F.col("ancestor_id").alias("concept_id")).agg(
+        F.count_distinct(F.when(F.col("direct"), F.col("work_id"))).alias("n_direct"),
+        F.count_distinct("work_id").alias("n_rollup"),
+    )
+    out = concepts.join(counts, "concept_id", "left")
     return out.select(
         "concept_id",
         "level",
