@@ -127,31 +127,48 @@ LINKS = [
 ]
 
 
-def orphan_counts(source: DataFrame, table: str, column: str, target: DataFrame, target_key: str) -> DataFrame:
-    """Rows, NULL-or-unconvertible keys and keys matching no target row, for one link column.
+def link_keys(source: DataFrame, table: str, links) -> DataFrame:
+    """``column_name, target, _k, _n``: per-key row counts of every link column of one table.
 
-    Keys are counted per distinct value first, so a hot key reaches the join as one row.
+    All of a table's link columns come out of a single scan (one row per column
+    and source row, then counted per distinct key), so a hot key reaches the
+    target join as one row.
     """
-    key = numeric_key(column) if column in catalog.TEXT_KEY_COLUMNS.get(table, ()) else F.col(column)
-    per_key = source.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    targets = target.select(F.col(target_key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-    joined = per_key.join(targets, "_k", "left")
-    agg = joined.agg(
-        F.sum("_n").alias("n_rows"),
-        F.sum(F.when(F.col("_k").isNull(), F.col("_n")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias("n_orphan"),
-    )
-    return agg.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_orphan")],
+    keyed = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(target).alias("target"),
+            (numeric_key(column) if column in catalog.TEXT_KEY_COLUMNS.get(table, ()) else F.col(column)).alias("_k"),
+        )
+        for column, target, _ in links
+    ]
+    rows = source.select(F.explode(F.array(*keyed)).alias("_l")).select("_l.*")
+    return rows.groupBy("column_name", "target", "_k").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "table_name", F.lit(table)
     )
 
 
 def orphan_link_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULL-or-unconvertible keys and keys matching no entity row, per link column."""
     snap = Snapshot(spark, root)
-    parts = [orphan_counts(snap[t], t, c, snap[tt], tk) for t, c, tt, tk in LINKS]
-    return reduce(DataFrame.unionByName, parts)
+    by_table: dict[str, list] = {}
+    for table, column, target, target_key in LINKS:
+        by_table.setdefault(table, []).append((column, target, target_key))
+    keys = reduce(DataFrame.unionByName, [link_keys(snap[t], t, links) for t, links in by_table.items()])
+    targets = reduce(
+        DataFrame.unionByName,
+        [
+            snap[t].select(F.lit(t).alias("target"), F.col(k).alias("_k")).distinct()
+            for t, k in sorted({(target, key) for _, _, target, key in LINKS})
+        ],
+    ).withColumn("_hit", F.lit(True))
+    joined = keys.join(targets, ["target", "_k"], "left")
+    agg = joined.groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("n_rows"),
+        F.sum(F.when(F.col("_k").isNull(), F.col("_n")).otherwise(0)).alias("n_null"),
+        F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias("n_orphan"),
+    )
+    return agg.select("table_name", "column_name", *[F.col(c).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_orphan")])
 
 
 def works_sharing_doi(spark: SparkSession, root: str) -> DataFrame:
