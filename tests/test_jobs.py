@@ -443,3 +443,30 @@ def test_author_stream_late_rows_never_win(spark, small_root, scratch):
     want = authors.latest_author_records(spark, small_root)
     key = ["id", "updated_date"]
     assert Counter(got.select(*key).collect()) == Counter(want.select(*key).collect())
+
+
+def test_author_disambiguation_links_records_with_shared_evidence(spark, scratch):
+    from datetime import datetime
+
+    from scholarkit.plans import models
+
+    # Made-up author records and links, built for this test.
+    ts = datetime(2022, 1, 1)
+    authors_rows = [
+        (1, None, "Jane Doe", None, 1, 1, None, "u1", ts),
+        (2, None, "J. Doe", None, 1, 1, None, "u2", ts),
+        (3, None, "John Doe", None, 1, 1, None, "u3", ts),
+        (4, None, "Ann Roe", None, 1, 1, None, "u4", ts),
+        (5, None, None, None, 1, 1, None, "u5", ts),
+    ]
+    spark.createDataFrame(authors_rows, catalog.schema("authors")).write.parquet(f"{scratch}/authors.parquet")
+    ships = [(10, "first", "1", None), (10, "last", "4", None), (11, "first", "2", None), (11, "last", "4", None),
+             (12, "first", "3", None), (13, "first", "5", None)]
+    spark.createDataFrame(ships, catalog.schema("works_authorships")).write.parquet(f"{scratch}/works_authorships.parquet")
+    spark.createDataFrame([(10, 100, 0.5)], catalog.schema("works_concepts")).write.parquet(
+        f"{scratch}/works_concepts.parquet"
+    )
+    concept = [(100, None, "x", 1, None, 1, 1, None, None, "c", ts)]
+    spark.createDataFrame(concept, catalog.schema("concepts")).write.parquet(f"{scratch}/concepts.parquet")
+    got = {r.author_id: r.person_id for r in models.author_disambiguation(spark, scratch).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
