@@ -17,8 +17,8 @@ from .. import catalog
 from ..functions.lists import append_list_arrays
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
+    return f"{root.rstrip('/')}/{name}{suffix}"
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -36,25 +36,41 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Declared columns of stored table ``name`` under ``root``."""
+def read_table(
+    spark: SparkSession, root: str, name: str, suffix: str = ".parquet", declared: bool = True
+) -> DataFrame:
+    """Stored table ``name`` under ``root``: its declared columns in declared types,
+    or, with ``declared=False``, as stored (e.g. a converted snapshot with BIGINT keys)."""
     catalog.columns(name)  # unknown names fail before any file access
-    return conform(spark.read.parquet(table_path(root, name)), name)
+    df = spark.read.parquet(table_path(root, name, suffix))
+    return conform(df, name) if declared else df
 
 
 class Snapshot:
     """Lazy name -> DataFrame access to one snapshot root."""
 
-    def __init__(self, spark: SparkSession, root: str, with_arrays: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        with_arrays: bool = False,
+        suffix: str = ".parquet",
+        declared: bool = True,
+    ):
+        """``suffix`` is the table folder or file suffix (``""`` for a converted
+        snapshot written by :mod:`scholarkit.sources.columnar`); ``declared=False``
+        keeps stored columns and types as they are."""
         self.spark = spark
         self.root = root
         self.with_arrays = with_arrays
+        self.suffix = suffix
+        self.declared = declared
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = read_table(self.spark, self.root, name)
-            if self.with_arrays:
+            df = read_table(self.spark, self.root, name, self.suffix, self.declared)
+            if self.with_arrays and self.declared:
                 df = append_list_arrays(df, name)
             self._cache[name] = df
         return self._cache[name]

@@ -63,3 +63,13 @@ def test_command_line_runs_a_job(spark, small_root, scratch):
     cli.main(["incoming_citation_counts", small_root, f"{scratch}/out"])
     refs = Snapshot(spark, small_root)["works_referenced_works"]
     assert spark.read.parquet(f"{scratch}/out").count() == refs.select("referenced_work_id").distinct().count()
+
+
+def test_converted_snapshot_opens_as_stored(spark, small_root, scratch):
+    from scholarkit.sources import columnar
+
+    columnar.snapshot_to_columnar(spark, small_root, f"{scratch}/conv").collect()
+    converted = Snapshot(spark, f"{scratch}/conv", suffix="", declared=False)
+    ships = converted["works_authorships"]
+    assert dict(ships.dtypes)["author_id"] == "bigint"
+    assert "issn_array" in converted["venues"].columns
