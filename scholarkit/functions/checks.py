@@ -50,10 +50,6 @@ def is_valid_inverted_index(col: Column | str) -> Column:
     return F.coalesce(parse_inverted_index(col).isNotNull(), F.lit(False))
 
 
-def _digit(text: Column, pos) -> Column:
-    return F.substring(text, pos, 1).cast("int")
-
-
 def orcid_status(col: Column | str) -> Column:
     """'malformed', 'ok' or 'bad_check' for an ORCID URL or bare identifier.
 
@@ -65,7 +61,7 @@ def orcid_status(col: Column | str) -> Column:
     total = F.aggregate(
         F.sequence(F.lit(1), F.lit(15)),
         F.lit(0).cast("long"),
-        lambda acc, i: ((acc + F.substring(digits, i, 1).cast("long")) * 2) % 11,
+        lambda acc, i: ((acc + F.substring(digits, i, 1).try_cast("long")) * 2) % 11,
     )
     check = (F.lit(12) - total) % 11
     expected = F.when(check == 10, F.lit("X")).otherwise(check.cast("string"))
@@ -83,7 +79,7 @@ def issn_is_valid(col: Column | str) -> Column:
     weighted = F.aggregate(
         F.sequence(F.lit(1), F.lit(7)),
         F.lit(0).cast("long"),
-        lambda acc, i: acc + F.substring(digits, i, 1).cast("long") * (F.lit(9) - i),
+        lambda acc, i: acc + F.substring(digits, i, 1).try_cast("long") * (F.lit(9) - i),
     )
     check = (F.lit(11) - weighted % 11) % 11
     expected = F.when(check == 10, F.lit("X")).otherwise(check.cast("string"))
