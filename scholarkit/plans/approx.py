@@ -13,18 +13,27 @@ from pyspark.sql import functions as F
 from ..sources.snapshot import Snapshot
 from .base import author_works, root_concepts, with_citing, work_years
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size (2^14 buckets: about 0.8% relative standard error).
+SKETCH_LG_K = 14
 # Quantile sketch accuracy: rank error at most n_works / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_authors_per_concept(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct authors on the works tagged with each concept."""
+def approx_distinct_authors_per_concept(spark: SparkSession, root: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct authors on the works tagged with each concept.
+
+    Each work's authors are folded into one HyperLogLog sketch first, and the
+    concept tags carry those sketches, so the shuffle holds one small sketch per
+    tag instead of one row per tag and author; the per-concept union of sketches
+    merges partially on every task.
+    """
     snap = Snapshot(spark, root)
     tags = snap["works_concepts"].select("work_id", "concept_id").distinct()
-    links = tags.join(author_works(snap["works_authorships"]), "work_id")
-    return links.groupBy("concept_id").agg(F.approx_count_distinct("author_id", rsd).alias("est_authors"))
+    per_work = author_works(snap["works_authorships"]).groupBy("work_id").agg(
+        F.hll_sketch_agg("author_id", lg_k).alias("_sketch")
+    )
+    merged = tags.join(per_work, "work_id").groupBy("concept_id").agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select("concept_id", F.hll_sketch_estimate("_sketch").alias("est_authors"))
 
 
 def approx_citation_quantiles(spark: SparkSession, root: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
