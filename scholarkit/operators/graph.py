@@ -1,9 +1,10 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Every round is a join and an aggregation; the result of each round is written
-to the reliable checkpoint folder (``spark.checkpoint.dir``) so the plan does
-not grow with the number of rounds and a lost executor recomputes at most one
-round.  Convergence tests are single aggregated scalars returned to the driver.
+Every round is a join and an aggregation.  Round results are written to the
+reliable checkpoint folder (``spark.checkpoint.dir``), every round or, for
+PageRank, every few rounds with the rounds in between cached, so the plan does
+not grow with the number of rounds and a lost executor recomputes at most a few
+rounds.  Convergence tests are single aggregated scalars returned to the driver.
 """
 
 from __future__ import annotations
