@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import catalog
@@ -20,11 +21,19 @@ from .. import catalog
 # unquoted field and empty text as "", and the reader maps an unquoted empty
 # field to this marker and then to NULL.  Only a value equal to the marker
 # itself (three Unicode noncharacters) would not survive.
-_NULL_MARK = "﷐￾￿"
+_NULL_MARK = "\ufdd0\ufffe\uffff"
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def encode_nested(df: DataFrame) -> DataFrame:
+    """Nested columns (arrays, maps, structs) as JSON text, which CSV can hold."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    return df.select(
+        *[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name) for f in df.schema.fields]
+    )
+
+
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as tab-separated text with one header line per part file.
 
@@ -32,7 +41,7 @@ def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     the snapshot's own files; values must not hold tabs or line breaks.
     """
     (
-        df.write.mode(mode)
+        encode_nested(df).write.mode(mode)
         .options(sep="\t", header="true", quote="", nullValue="", emptyValue="", **_KEEP_SPACES)
         .csv(path)
     )
@@ -60,8 +69,8 @@ def read_typed_tsv(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Comma-separated part files, each with a header line."""
-    df.write.mode(mode).options(header="true", **_KEEP_SPACES).csv(path)
+    """Comma-separated part files, each with a header line; nested columns as JSON text."""
+    encode_nested(df).write.mode(mode).options(header="true", **_KEEP_SPACES).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +81,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def write_csv_lossless(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV that :func:`read_csv_lossless` reads back value for value."""
     (
-        df.write.mode(mode)
+        encode_nested(df).write.mode(mode)
         .options(header="true", escape='"', nullValue="", emptyValue='""', **_KEEP_SPACES)
         .csv(path)
     )

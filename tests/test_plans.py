@@ -73,3 +73,17 @@ def test_converted_snapshot_opens_as_stored(spark, small_root, scratch):
     ships = converted["works_authorships"]
     assert dict(ships.dtypes)["author_id"] == "bigint"
     assert "issn_array" in converted["venues"].columns
+
+
+def test_csv_export_encodes_array_columns(spark, small_root, scratch):
+    from scholarkit.sources.delimited import read_csv_lossless, write_csv_lossless
+    from scholarkit.plans.lists import venue_issns
+    from pyspark.sql import functions as F
+
+    venues = venue_issns(spark, small_root)
+    write_csv_lossless(venues, f"{scratch}/venues")
+    schema = "id bigint, issn string, issn_array string"
+    back = read_csv_lossless(spark, f"{scratch}/venues", schema).select(
+        "id", "issn", F.from_json("issn_array", "array<string>").alias("issn_array")
+    )
+    assert sorted(back.collect()) == sorted(venues.collect())
