@@ -470,3 +470,27 @@ def test_author_disambiguation_links_records_with_shared_evidence(spark, scratch
     spark.createDataFrame(concept, catalog.schema("concepts")).write.parquet(f"{scratch}/concepts.parquet")
     got = {r.author_id: r.person_id for r in models.author_disambiguation(spark, scratch).collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
+
+
+def test_month_and_trend_streams_resume_without_double_counting(spark, small_root, scratch):
+    works = spark.read.parquet(f"{small_root}/works.parquet")
+    early, late = works.randomSplit([0.6, 0.4], seed=11)
+    src = f"{scratch}/works"
+    early.repartition(2).write.parquet(src)
+    out = f"{scratch}/months"
+    streams.works_per_month_stream(spark, src, out, max_files_per_trigger=1)
+    late.repartition(2).write.mode("append").parquet(src)
+    months = streams.works_per_month_stream(spark, src, out, max_files_per_trigger=1)
+    want = duck(small_root).execute(streams.WORKS_PER_MONTH_SQL).fetchall()
+    assert Counter(tuple(r) for r in months.collect()) == Counter(want)
+
+    tags = spark.read.parquet(f"{small_root}/works_concepts.parquet")
+    first, second = tags.randomSplit([0.5, 0.5], seed=4)
+    tag_src = f"{scratch}/tags"
+    first.repartition(2).write.parquet(tag_src)
+    trend_out = f"{scratch}/trends"
+    streams.concept_trends_stream(spark, tag_src, works, trend_out, max_files_per_trigger=1)
+    second.union(first.limit(50)).repartition(2).write.mode("append").parquet(tag_src)  # repeats arrive late
+    trends = streams.concept_trends_stream(spark, tag_src, works, trend_out, max_files_per_trigger=1)
+    want = duck(small_root).execute(streams.CONCEPT_TRENDS_SQL).fetchall()
+    assert Counter(tuple(r) for r in trends.collect()) == Counter(want)
