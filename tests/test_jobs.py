@@ -494,3 +494,15 @@ def test_month_and_trend_streams_resume_without_double_counting(spark, small_roo
     trends = streams.concept_trends_stream(spark, tag_src, works, trend_out, max_files_per_trigger=1)
     want = duck(small_root).execute(streams.CONCEPT_TRENDS_SQL).fetchall()
     assert Counter(tuple(r) for r in trends.collect()) == Counter(want)
+
+
+def test_communities_and_topic_clusters_cover_works(spark, small_root):
+    from scholarkit.plans import models
+
+    works = {r.id for r in spark.read.parquet(f"{small_root}/works.parquet").select("id").collect()}
+    communities = graphs.citation_communities(spark, small_root).collect()
+    assert sorted(r.work_id for r in communities) == sorted(works)
+    assert {r.community_id for r in communities} <= works
+    clusters = models.work_topic_clusters(spark, small_root, k=5).collect()
+    assert len({r.work_id for r in clusters}) == len(clusters)
+    assert {r.cluster_id for r in clusters} <= set(range(5))
