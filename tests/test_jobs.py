@@ -506,3 +506,17 @@ def test_communities_and_topic_clusters_cover_works(spark, small_root):
     clusters = models.work_topic_clusters(spark, small_root, k=5).collect()
     assert len({r.work_id for r in clusters}) == len(clusters)
     assert {r.cluster_id for r in clusters} <= set(range(5))
+
+
+def test_models_score_exactly_the_held_out_works(spark, small_root):
+    from scholarkit.plans import models
+
+    con = duck(small_root)
+    roots = {r[0] for r in con.execute("SELECT id FROM concepts WHERE level = 0").fetchall()}
+    preds = models.root_field_classifier(spark, small_root).collect()
+    assert preds and all(r.work_id % 5 == 0 for r in preds)
+    assert {r.predicted for r in preds} <= roots and {r.label for r in preds} <= roots
+    assert len({r.work_id for r in preds}) == len(preds)
+    counts = models.citation_count_model(spark, small_root).collect()
+    held = con.execute("SELECT id, ln(1 + cited_by_count) FROM works WHERE id % 5 = 0 AND cited_by_count IS NOT NULL").fetchall()
+    assert {r.work_id: round(r.actual, 9) for r in counts} == {i: round(v, 9) for i, v in held}
