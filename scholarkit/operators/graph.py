@@ -22,6 +22,7 @@ def pagerank(
     tol: float = 1e-10,
     max_rounds: int = 1000,
     checkpoint_every: int = 8,
+    check_every: int = 2,
 ) -> DataFrame:
     """``id, rank``: PageRank with dangling mass spread evenly over all nodes.
 
@@ -31,7 +32,9 @@ def pagerank(
     same scalar to every node, so rank = y / sum(y) with y = 1 + d M y.  That
     iteration needs no per-round global scalar and, on an acyclic citation
     graph, stops changing after as many rounds as the longest citation chain.
-    Iterates until the L1 change of y, relative to its sum, is below ``tol``.
+    Iterates until the L1 change of y over one round, relative to its sum, is
+    below ``tol``; the change is tested every ``check_every`` rounds, so rounds
+    in between run in the same Spark job as the test.
     """
     nodes = cut_lineage(nodes.select("id"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -40,6 +43,8 @@ def pagerank(
     # Only nodes with in-links change: every other node keeps y = 1, so a round
     # is one join of the edges with the changing values and one aggregation.
     y = None
+    # Cached rounds not yet computed by a convergence test; released after it.
+    held: list[DataFrame] = []
     for round_no in range(1, max_rounds + 1):
         sources = weighted if y is None else weighted.join(y.withColumnRenamed("id", "src"), "src", "left")
         value = F.lit(1.0) if y is None else F.coalesce("y", F.lit(1.0))
@@ -47,13 +52,20 @@ def pagerank(
             (F.lit(1.0) + F.lit(damping) * F.sum(value / F.col("deg"))).alias("y")
         )
         new = cut_lineage(new) if round_no % checkpoint_every == 0 else new.persist()
+        if round_no % check_every and round_no < max_rounds:
+            if y is not None:
+                held.append(y)
+            y = new
+            continue
         if y is None:
             change, total = new.agg(F.sum(F.col("y") - F.lit(1.0)), F.sum("y")).first()
         else:
             change, total = new.join(y.withColumnRenamed("y", "_old"), "id", "left").agg(
                 F.sum(F.abs(F.col("y") - F.coalesce("_old", F.lit(1.0)))), F.sum("y")
             ).first()
-            y.unpersist()
+            for frame in held + [y]:
+                frame.unpersist()
+            held = []
         y = new
         if total is None or change <= tol * total:
             break
