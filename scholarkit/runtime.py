@@ -8,6 +8,7 @@ setting falls back to a fresh private temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 _local_root: dict[str, str] = {}
+# Scratch folders made by this process and not yet removed, with a session that reaches them.
+_scratch: dict[str, SparkSession] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -55,6 +58,45 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh shared folder and read it back.
+
+    Later readers see the same rows however often they scan them, lost executors
+    included, and read only the columns they need.  The folder goes when
+    :func:`release` is called on the result, or when the process ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    _scratch[path] = spark
+    df.write.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    staged.scratch_path = path
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the folders behind staged frames that nothing will read again."""
+    for df in staged:
+        _remove_scratch(df.scratch_path)
+
+
+def _remove_scratch(path: str) -> None:
+    """Remove one scratch folder that this process made."""
+    spark = _scratch.pop(path)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@atexit.register
+def _remove_all_scratch() -> None:
+    for path in list(_scratch):
+        if _scratch[path].sparkContext._jsc is None:  # stopped: its storage can no longer be reached
+            _scratch.pop(path)
+        else:
+            _remove_scratch(path)
+
+
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
