@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..runtime import cut_lineage
+from ..runtime import cut_lineage, release, stage
 
 
 def pagerank(
@@ -75,6 +75,43 @@ def pagerank(
     return full.select("id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root``: the smallest node of each component, for every node with a link.
+
+    ``links`` holds pairs of nodes in its first two columns; links to oneself and
+    nulls are ignored.  Every round points each node's larger neighbours to its
+    smallest one, then each node and its smaller neighbours to theirs (large star
+    and small star), which shortens long chains by a factor each time.  It ends
+    when a round changes nothing: all nodes then point straight to their root.
+    """
+    a, b = (F.col(c) for c in links.columns[:2])
+    edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct()
+    edges = stage(edges, "components")
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+
+    before = state(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
+        large = both.join(least, "node").where(F.col("root") > F.col("node")).select(F.col("root").alias("node"), F.col("least").alias("root"))
+        large = stage(large.distinct(), "components")
+        least = large.groupBy("node").agg(F.min("root").alias("least"))
+        smaller = large.join(least, "node").where(F.col("root") != F.col("least"))
+        small = least.select("node", F.col("least").alias("root")).unionByName(
+            smaller.select(F.col("root").alias("node"), F.col("least").alias("root"))
+        )
+        small = stage(small.distinct(), "components")
+        release(edges, large)
+        edges, after = small, state(small)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("root").alias("node"), "root").distinct()
+    return edges.unionByName(roots)
+
+
 def min_label_components(links: DataFrame, node: str, hub: str, max_rounds: int = 1000) -> DataFrame:
     """``node, component_id``: the smallest node key connected through shared hubs.
 
