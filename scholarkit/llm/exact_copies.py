@@ -71,3 +71,20 @@ def copies(docs: DataFrame, digest: Callable[[Column], Column] = lambda text: F.
 def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the copy of its text that stays and how many copies there are."""
     return copies(spark.read.parquet(f"{root}/documents.parquet")).drop("_row")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every group of equal texts, its columns unchanged."""
+    found = copies(docs).where("not kept").select("doc_id", "text_sha256", F.col("doc_id").eqNullSafe("keep_id").alias("_twin"))
+    extra = stage(found.distinct(), "extra-copies")
+    keyed = docs.select(
+        F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"), F.sha2(normalised(F.col("text")), 256).alias("_sha")
+    )
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_sha") == F.col("text_sha256"))
+        return keyed.join(broadcast_if_small(rows, MAX_BROADCAST_HASHES), same, how)
+
+    # Where the row that stays has twins of the same doc_id, only one of them is taken.
+    twins = matching(extra.where("_twin"), "left_semi").dropDuplicates(["_id", "_sha"])
+    return matching(extra, "left_anti").unionByName(twins).select("_doc.*")
