@@ -75,7 +75,7 @@ def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts, its columns unchanged."""
-    found = copies(docs).where("not kept").select("doc_id", "text_sha256", F.col("doc_id").eqNullSafe("keep_id").alias("_twin"))
+    found = copies(docs).where("not kept").select("doc_id", "text_sha256", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_twin"))
     extra = stage(found.distinct(), "extra-copies")
     keyed = docs.select(
         F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"), F.sha2(normalised(F.col("text")), 256).alias("_sha")
