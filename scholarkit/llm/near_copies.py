@@ -6,14 +6,17 @@ texts with a common prefix are neighbours; a region too crowded for comparing al
 of its members is divided by longer prefixes.  Ranges of the sorted order, not
 prefixes, are dealt to tasks, so a large group of copies is spread over many.
 
-Members of a region that agree almost everywhere are tied to one leader, and only
-pairs across such bundles are candidates besides.  Every candidate is confirmed
-on the full shingle sets, and the groups are the components of confirmed links.
+Members of a region whose signatures agree often enough, directly or through
+others, form a bundle.  A bundle's full shingle sets are brought together, all of
+its pairs are compared exactly, and it returns links that tie together whatever is
+similar enough.  Groups are the components of these links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,11 @@ TREES = 12
 # Slots that a tree sorts by, and how many of them neighbours must share at least.
 TREE_SLOTS, MIN_PREFIX = 8, 2
 # Members of a region that are compared with each other; a larger region is divided by its next slot.
-REGION = 1500
-# Slots out of SLOTS in which candidates agree at least (48 are expected at 75 percent, with a deviation of 3.5),
-# and in which members of one bundle do.
-CANDIDATE_SLOTS, BUNDLE_SLOTS = 35, 57
+REGION = 500
+# Slots out of SLOTS in which members of a bundle agree at least; 48 are expected at 75 percent, with a deviation of 3.5.
+BUNDLE_SLOTS = 35
+# Shingles counted at a time when a bundle's sets are compared.
+COUNTED_SHINGLES = 4096
 # Text keys sent to every executor (16 bytes each); beyond this they are joined by shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -87,24 +91,39 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def region_pairs(slots: np.ndarray) -> np.ndarray:
-    """Pairs of rows worth confirming, larger row first: each row with its leader, and agreeing rows of two bundles."""
-    leaders: list[int] = []
-    bundle = np.zeros(len(slots), dtype=np.int64)
-    pairs = []
-    for i in range(len(slots)):
-        agree = (slots[:i] == slots[i]).sum(axis=1)
-        close = [x for x in leaders if agree[x] >= BUNDLE_SLOTS]
-        if close:
-            bundle[i] = close[0]
-            pairs.append([(i, close[0])])
-        else:
-            bundle[i] = i
-            leaders.append(i)
-        others = np.flatnonzero((agree >= CANDIDATE_SLOTS) & (bundle[:i] != bundle[i]))
-        if len(others):
-            pairs.append(np.column_stack([np.full(len(others), i), others]))
-    return np.concatenate(pairs) if pairs else np.zeros((0, 2), dtype=np.int64)
+def groups(near: np.ndarray) -> list[list[tuple[int, int]]]:
+    """Components of a symmetric matrix of links, each as a tree: its members, each with the one that led to it."""
+    unseen, found = np.ones(len(near), dtype=bool), []
+    for first in range(len(near)):
+        if unseen[first]:
+            unseen[first] = False
+            tree = [(first, first)]
+            for member, _ in tree:  # grows while it is read
+                new = np.flatnonzero(near[member] & unseen)
+                unseen[new] = False
+                tree.extend((n, member) for n in new.tolist())
+            found.append(tree)
+    return found
+
+
+def similar(sets: list[np.ndarray]) -> np.ndarray:
+    """For every two sets of distinct hashes, whether they are similar enough."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    place = np.cumsum(shared) - 1
+    kept = shared[column]
+    owner, column = owner[kept], place[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(shared.sum()), COUNTED_SHINGLES):
+        first, last = np.searchsorted(column, [start, start + COUNTED_SHINGLES])
+        has = np.zeros((len(sets), COUNTED_SHINGLES), dtype=np.float32)
+        has[owner[first:last], column[first:last] - start] = 1
+        common += has @ has.T
+    sizes = np.array([len(s) for s in sets])
+    return 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common)
 
 
 def _regions(orders: np.ndarray, begin: int, end: int, depth: int) -> Iterator[tuple[int, int]]:
@@ -124,9 +143,9 @@ def _regions(orders: np.ndarray, begin: int, end: int, depth: int) -> Iterator[t
                 yield start, min(start + REGION, last)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """``a, b``: keys of texts that may be near copies, each pair once."""
-    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+def _bundles(texts: DataFrame) -> DataFrame:
+    """``bundle, key``: texts to be compared with each other; equal bundles of several trees count once."""
+    schema = pa.schema([("bundle", pa.binary()), ("key", pa.binary())])
 
     def order_of(tree: int) -> Column:
         start = tree * (SLOTS // TREES)
@@ -134,7 +153,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         return F.struct(F.lit(tree).alias("tree"), F.concat(*(F.substring("slots", 2 * p + 1, 2) for p in places)).alias("order"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))  # one range of one sorted order: the same number of rows in every task
+        table = pa.Table.from_batches(list(batches))  # one range of one sorted order: much the same size in every task
         if not len(table):
             return
         keys = table.column("key").to_pylist()
@@ -142,24 +161,27 @@ def _candidates(texts: DataFrame) -> DataFrame:
         orders = np.frombuffer(b"".join(table.column("order").to_pylist()), "<u2").reshape(-1, TREE_SLOTS)
         orders = np.column_stack([table.column("tree").to_numpy().astype("<u2"), orders])
         for first, last in _regions(orders, 0, len(orders), 1 + MIN_PREFIX):
-            found = region_pairs(slots[first:last]) + first
-            if len(found):
-                pairs = [sorted((keys[i], keys[j])) for i, j in found.tolist()]
-                yield arrow_batch(schema, list(zip(*pairs, strict=True)))
+            region = slots[first:last]
+            near = np.stack([(region == row).sum(axis=1) >= BUNDLE_SLOTS for row in region])
+            for tree in groups(near):
+                if len(tree) > 1:
+                    members = sorted(keys[first + i] for i, _ in tree)
+                    yield arrow_batch(schema, [[md5(b"".join(members)).digest()] * len(members), members])
 
     trees = texts.select("key", "slots", F.explode(F.array(*(order_of(t) for t in range(TREES)))).alias("_o"))
     return (
         trees.select("key", "slots", "_o.tree", "_o.order")
         .repartitionByRange("tree", "order", "key")
         .sortWithinPartitions("tree", "order", "key")
-        .mapInArrow(task, "a binary, b binary")
+        .mapInArrow(task, "bundle binary, key binary")
         .distinct()
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _links(bundles: DataFrame, docs: DataFrame) -> DataFrame:
+    """``a, b``: keys of similar texts, enough of them to connect all similar texts of a bundle."""
     sets_schema = pa.schema([("key", pa.binary()), ("shingles", pa.binary())])
+    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes()
@@ -169,25 +191,23 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 yield arrow_batch(sets_schema, list(zip(*out, strict=True)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in rows(batch, "set_a", "set_b"):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                common = len(a) + len(b) - len(np.union1d(a, b))
-                keep.append(100 * common >= MIN_PERCENT * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = stage(
+        members = (row for batch in batches for row in rows(batch, "bundle", "key", "shingles"))
+        for _, bundle in groupby(members, key=lambda row: row[0]):
+            _, keys, sets = zip(*bundle, strict=True)
+            trees = groups(similar([np.frombuffer(s, np.uint64) for s in sets]))
+            links = [(keys[i], keys[j]) for tree in trees for i, j in tree[1:]]
+            if links:
+                yield arrow_batch(schema, list(zip(*links, strict=True)))
+
+    wanted = bundles.select("key").distinct()
+    sets = (
         docs.select(text_key().alias("key"), "text")
         .join(broadcast_if_small(wanted, MAX_BROADCAST_KEYS), "key", "left_semi")
         .dropDuplicates(["key"])
-        .mapInArrow(read, "key binary, shingles binary"),
-        "shingle-sets",
+        .mapInArrow(read, "key binary, shingles binary")
     )
-    with_a = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("set_a")), "a")
-    with_both = with_a.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("set_b")), "b")
-    return with_both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a binary, b binary")
+    together = bundles.join(sets, "key").select("bundle", "key", "shingles")
+    return together.repartition("bundle").sortWithinPartitions("bundle").mapInArrow(compare, "a binary, b binary")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -202,9 +222,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     read = stage(_signatures(docs), "signatures")
     texts = read.where("n_shingles > 0").select("key", "slots").dropDuplicates(["key"])
-    pairs = stage(_candidates(texts), "near-pairs")
-    groups = connected_components(_confirmed(pairs, docs)).withColumnRenamed("node", "key")
-    members = read.select("doc_id", "key", "n_shingles").join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    bundles = stage(_bundles(texts), "bundles")
+    roots = connected_components(_links(bundles, docs)).withColumnRenamed("node", "key")
+    members = read.select("doc_id", "key", "n_shingles").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("_first"))
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("_first"))
     return members.join(smallest, "root").select(
