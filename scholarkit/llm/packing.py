@@ -54,25 +54,28 @@ _DDL = "doc_id long, start long, length long, doc_tokens long, sequence_id long,
 def sentence_end_ids(content: str) -> np.ndarray:
     """Which ids of a tokenizer end a sentence: a flag per id."""
     vocab = json.loads(content)["model"]["vocab"]
-    flags = np.zeros(max(vocab.values()) + 1, dtype=bool)
+    flags = np.zeros(1 << 20, dtype=bool)  # beyond any vocabulary, so added ids fall inside too
     for piece, i in vocab.items():
         if piece.removesuffix("</w>").endswith((".", "!", "?")):
             flags[i] = True
     return flags
 
 
-def boundaries(ids: np.ndarray, sentence_end: np.ndarray, spacing: int = INSIDE_SPACING) -> tuple[np.ndarray, np.ndarray]:
-    """Where one document may be cut (tokens before the cut, its end included) and each cut's penalty."""
-    ends = np.flatnonzero(sentence_end[np.minimum(ids, len(sentence_end) - 1)]) + 1
-    ends = np.union1d(ends[ends < len(ids)], [len(ids)])
+def boundaries(
+    ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray, spacing: int = INSIDE_SPACING
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where a run of documents may be cut (tokens before the cut) and each cut's penalty.
+
+    ``doc_ends`` ascend up to the number of ids.
+    """
+    penalty = np.where(sentence_end[ids], SENTENCE_PENALTY, -1)
+    penalty[doc_ends - 1] = 0
+    ends = np.flatnonzero(penalty >= 0) + 1
     gaps = np.diff(ends, prepend=0)
-    extra = [np.arange(e - g + spacing, e, spacing) for e, g in zip(ends[gaps > spacing], gaps[gaps > spacing], strict=True)]
-    places = np.concatenate([ends, *extra])
-    penalties = np.full(len(places), INSIDE_PENALTY)
-    penalties[: len(ends)] = SENTENCE_PENALTY
-    penalties[len(ends) - 1] = 0
-    order = np.argsort(places, kind="stable")
-    return places[order], penalties[order]
+    for end, gap in zip(ends[gaps > spacing].tolist(), gaps[gaps > spacing].tolist(), strict=True):
+        penalty[end - gap + spacing - 1 : end - 1 : spacing] = INSIDE_PENALTY
+    ends = np.flatnonzero(penalty >= 0)
+    return ends + 1, penalty[ends]
 
 
 def cheapest_cuts(ends: list[int], penalties: list[int], length: int) -> list[int]:
@@ -101,27 +104,24 @@ def cheapest_cuts(ends: list[int], penalties: list[int], length: int) -> list[in
 
 
 class _Stream:
-    """The open documents of one partition and the cuts that may fall in them."""
+    """The documents of one partition that are not yet given out whole."""
 
-    def __init__(self, length: int, first_sequence: int):
-        self.length, self.sequence = length, first_sequence
+    def __init__(self, length: int, first_sequence: int, sentence_end: np.ndarray):
+        self.length, self.sequence, self.sentence_end = length, first_sequence, sentence_end
         self.docs: list[tuple] = []  # doc_id, ids as bytes, where it starts in the stream
-        self.ends: list[np.ndarray] = []
-        self.penalties: list[np.ndarray] = []
         self.begin = self.end = 0  # of the text not yet given out
 
-    def add(self, doc_id: int | None, packed: bytes, ends: np.ndarray, penalties: np.ndarray) -> None:
+    def add(self, doc_id: int | None, packed: bytes) -> None:
         self.docs.append((doc_id, packed, self.end))
-        self.ends.append(ends + self.end)
-        self.penalties.append(penalties)
         self.end += len(packed) // 4
 
     def settle(self, last: bool) -> list[tuple]:
         """Pieces of all sequences but the open one, which is given out only when ``last``."""
-        ends, penalties = np.concatenate(self.ends), np.concatenate(self.penalties)
-        open_ends = ends > self.begin
-        ends, penalties = ends[open_ends], penalties[open_ends]
-        cuts = [c + self.begin for c in cheapest_cuts((ends - self.begin).tolist(), penalties.tolist(), self.length)]
+        ids = np.frombuffer(b"".join(packed for _, packed, _ in self.docs), "<u4")[self.begin - self.docs[0][2] :]
+        doc_ends = np.array([start + len(packed) // 4 for _, packed, start in self.docs]) - self.begin
+        spacing = min(INSIDE_SPACING, self.length)
+        ends, penalties = boundaries(ids, doc_ends, self.sentence_end, spacing)
+        cuts = [c + self.begin for c in cheapest_cuts(ends.tolist(), penalties.tolist(), self.length)]
         if not last:
             cuts.pop()
         pieces, kept, at = [], [], self.begin
@@ -143,8 +143,6 @@ class _Stream:
             if doc_end > at:
                 kept.append((doc_id, packed, doc_start))
         self.begin, self.docs = at, kept
-        later = ends > at
-        self.ends, self.penalties = [ends[later]], [penalties[later]]
         return pieces
 
 
@@ -168,14 +166,11 @@ def pack(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content.value).encode
-        sentence_end = sentence_end_ids(content.value)
         close = np.array([end_id], dtype="<u4").tobytes()
-        stream = _Stream(length, TaskContext.get().partitionId() << 33)
+        stream = _Stream(length, TaskContext.get().partitionId() << 33, sentence_end_ids(content.value))
         for batch in batches:
             for doc_id, text in rows(batch, "doc_id", "text"):
-                packed = encode(text) + close
-                ids = np.frombuffer(packed, "<u4")
-                stream.add(doc_id, packed, *boundaries(ids, sentence_end, min(INSIDE_SPACING, length)))
+                stream.add(doc_id, encode(text) + close)
                 if stream.end - stream.begin >= block_tokens:
                     yield arrow_batch(_SCHEMA, list(zip(*stream.settle(last=False), strict=True)))
         if stream.end > stream.begin:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words a worker remembers; about 200 bytes each.  The table starts anew when full.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 1_500_000
 # Closing marks split off a word before it is looked up, so "end." shares the entry of "end".
 _CLOSING = ".,;:!?#$%&*()[]{}<>=+-/\\|~^_\""
 _PROBES = ("two words", "Ends here. Next", "a,b c### d&&& 12% e", "line\nbreak  and\ttab", "été 漢字 1999 it's")
@@ -61,29 +61,34 @@ class Encoder:
 
     def _joined(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-        return b"".join(map(self.words.__getitem__, words))
+        found = list(map(self.words.get, words))
+        if None in found:
+            self._learn({word for word, ids in zip(words, found, strict=True) if ids is None})
+            found = [self.words[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+        return b"".join(found)
 
     def _learn(self, words: set[str]) -> None:
         known = self.words
         if len(known) > self.max_words:
             known.clear()
-        new = [w for w in words if w not in known]
-        stems = [w.rstrip(_CLOSING) for w in new]
-        others = []
-        for part in {*stems, *(w[len(stem):] for w, stem in zip(new, stems, strict=True))}:
-            if part not in known:
-                if self.plain and part.isascii() and part.isalpha() and part.islower():
-                    known[part] = self._model(part)
+        later, others = [], set()
+        for word in words:
+            stem = word.rstrip(_CLOSING)
+            tail = word[len(stem) :]
+            if stem not in known:
+                if self.plain and stem.isascii() and stem.isalpha() and stem.islower():
+                    known[stem] = self._model(stem)
                 else:
-                    others.append(part)
-        known.update(zip(others, self._library(others), strict=True))
-        for word, stem in zip(new, stems, strict=True):
-            if word not in known:
-                known[word] = known[stem] + known[word[len(stem):]]
+                    others.add(stem)
+            if tail not in known:
+                others.add(tail)
+            if tail:
+                later.append((word, stem, tail))
+        if others:
+            found = list(others)
+            known.update(zip(found, self._library(found), strict=True))
+        for word, stem, tail in later:
+            known[word] = known[stem] + known[tail]
 
 
 _encoders: dict[int, Encoder] = {}
