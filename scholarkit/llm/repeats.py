@@ -10,7 +10,10 @@ only what is not yet settled goes on:
 
 1. the 64-byte representatives; one that occurs once settles its stretch as unique;
 2. whole stretches; one that occurs again settles all its starts as repeated;
-3. single 400-byte strings, where stretches share a representative but differ.
+3. cells of 16 neighbouring starts, where stretches share a representative but
+   differ: a cell may occur again as a whole, or the bytes that all of its strings
+   have in common may occur once;
+4. single 400-byte strings, in the few cells that are left.
 
 Names have 64 bits, and equal names count as equal strings.
 """
@@ -30,8 +33,10 @@ from .batches import arrow_batch, rows
 LENGTH = 400
 # Starts named at a time; the position must fit into 21 bits.
 CHUNK_STARTS = 1 << 20
-# Keys of repeated texts sent to every executor; beyond this they are joined by shuffle.
-MAX_BROADCAST_KEYS = 1_000_000
+# Neighbouring starts that are settled together where possible.
+CELL = 16
+# Names or keys sent to every executor (at most 16 bytes each); beyond this they are joined by shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
 
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
 _PLACE = np.uint64((1 << 21) - 1)
@@ -46,17 +51,16 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def names(raw: np.ndarray, length: int, short: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names of all strings of ``short`` bytes, a power of two, and of all of ``length`` bytes."""
-    named, size = _BYTES[raw], 1
-    short_names = named
-    while size * 2 <= length:
-        named = _pair(named[:-size], named[size:])
-        size *= 2
-        if size == short:
-            short_names = named
-    rest = length - size
-    return short_names, _pair(named[: len(named) - rest], named[rest:])
+def names(raw: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each of the lengths, in ascending order, the names of all strings of so many bytes."""
+    named, size, found = _BYTES[raw], 1, []
+    for length in lengths:
+        while size * 2 <= length:
+            named = _pair(named[:-size], named[size:])
+            size *= 2
+        rest = length - size
+        found.append(_pair(named[: len(named) - rest], named[rest:]))
+    return found
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -71,11 +75,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """First and last start of every stretch, the name of its representative, and that of the whole stretch."""
+    """First and last start of every stretch, the place and name of its representative, and the whole stretch's name."""
     short = 1 << max(0, (length // 4).bit_length() - 1)
     raw, found = np.frombuffer(text, np.uint8), []
     for begin in range(0, len(raw) - length + 1, CHUNK_STARTS):
-        shorts, longs = names(raw[begin : begin + CHUNK_STARTS + length - 1], length, short)
+        shorts, longs = names(raw[begin : begin + CHUNK_STARTS + length - 1], short, length)
         # The place in the low bits makes the last of equal strings the smallest.
         ranked = shorts | _PLACE
         ranked -= np.arange(len(shorts), dtype=np.uint64)
@@ -83,8 +87,9 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
         cuts = np.flatnonzero(places[1:] != places[:-1])
         first, last = np.append(0, cuts + 1), np.append(cuts, len(places) - 1)
         whole = _pair(_pair(longs[first], longs[last]), (last - first).astype(np.uint64))
-        found.append((first + begin, last + begin, shorts[places[first]], whole))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
+        place = places[first].astype(np.int64)
+        found.append((first + begin, last + begin, place + begin, shorts[place], whole))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5
 
 
 def text_key() -> Column:
@@ -93,54 +98,87 @@ def text_key() -> Column:
 
 
 def _stretches(texts: DataFrame, length: int) -> DataFrame:
-    """``key, first, last, short, whole`` of every stretch of every text."""
+    """``key, first, last, place, short, whole`` of every stretch of every text."""
+    places, named = pa.list_(pa.int32()), pa.list_(pa.int64())
     schema = pa.schema(
-        [("key", pa.binary()), ("first", pa.list_(pa.int32())), ("last", pa.list_(pa.int32())),
-         ("short", pa.list_(pa.int64())), ("whole", pa.list_(pa.int64()))]
-    )
+        [("key", pa.binary()), ("first", places), ("last", places), ("place", places), ("short", named), ("whole", named)]
+    )
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for key, text in rows(batch, "key", "text"):
-                first, last, short, whole = stretches(text.encode(), length)
-                out.append((key, first.astype(np.int32), last.astype(np.int32), short.view(np.int64), whole.view(np.int64)))
+                *where, short, whole = stretches(text.encode(), length)
+                out.append((key, *(w.astype(np.int32) for w in where), short.view(np.int64), whole.view(np.int64)))
             if out:
                 yield arrow_batch(schema, list(zip(*out, strict=True)))
 
-    found = texts.mapInArrow(task, "key binary, first array<int>, last array<int>, short array<long>, whole array<long>")
-    return found.select("key", F.explode(F.arrays_zip("first", "last", "short", "whole")).alias("s")).select("key", "s.*")
+    found = texts.mapInArrow(
+        task, "key binary, first array<int>, last array<int>, place array<int>, short array<long>, whole array<long>"
+    )
+    return found.select("key", F.explode(F.arrays_zip("first", "last", "place", "short", "whole")).alias("s")).select("key", "s.*")
+
 
+def cells(raw: np.ndarray, first: int, last: int, place: int, length: int) -> list[tuple]:
+    """First and last start of each cell of a stretch, the names of its common bytes and of itself, and its strings' names.
 
-def _single_strings(unsettled: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """``key, start`` of strings that occur in two different stretches, or in one that is itself repeated."""
+    Cells are counted from the representative, so equal strings lie in cells with equal common bytes.
+    """
+    common, named = names(raw[first : last + length], length - CELL + 1, length)
+    found, begin = [], first
+    while begin <= last:
+        cell = place + (begin - place) // CELL * CELL
+        end = min(cell + CELL - 1, last)
+        strings = named[begin - first : end - first + 1]
+        extent = np.array([(begin - cell) * CELL + end - cell], dtype=np.uint64)
+        itself = _pair(_pair(strings[:1], strings[-1:]), extent)
+        found.append((begin, end, common[cell + CELL - 1 - first], itself[0], strings))
+        begin = end + 1
+    return found
+
+
+def _repeated_parts(unsettled: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``key, first, last``: starts of strings that occur in two different stretches, or in one that is itself repeated."""
     schema = pa.schema(
-        [("key", pa.binary()), ("start", pa.int32()), ("name", pa.int64()), ("whole", pa.int64()), ("again", pa.bool_())]
-    )
+        [("key", pa.binary()), ("first", pa.int32()), ("last", pa.int32()), ("common", pa.int64()), ("cell", pa.int64()),
+         ("strings", pa.list_(pa.int64())), ("whole", pa.int64()), ("again", pa.bool_())]
+    )
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, parts in rows(batch, "key", "text", "parts"):
-                raw = np.frombuffer(text.encode(), np.uint8)
+                raw, out = np.frombuffer(text.encode(), np.uint8), []
                 for p in parts:
-                    named = names(raw[p["first"] : p["last"] + length], length, 1)[1]
-                    starts = np.arange(p["first"], p["last"] + 1, dtype=np.int32)
-                    n = len(starts)
-                    columns = [[key] * n, starts, named.view(np.int64), np.full(n, p["whole"]), np.full(n, p["again"])]
-                    yield arrow_batch(schema, columns)
-
-    parts = unsettled.groupBy("key").agg(F.collect_list(F.struct("first", "last", "whole", "again")).alias("parts"))
-    named = stage(
+                    for first, last, common, cell, strings in cells(raw, p["first"], p["last"], p["place"], length):
+                        named = common.astype(np.int64), cell.astype(np.int64), strings.view(np.int64)
+                        out.append((key, first, last, *named, p["whole"], p["again"]))
+                yield arrow_batch(schema, list(zip(*out, strict=True)))
+
+    parts = unsettled.groupBy("key").agg(F.collect_list(F.struct("first", "last", "place", "whole", "again")).alias("parts"))
+    found = stage(
         texts.join(parts, "key").select("key", "text", "parts").mapInArrow(
-            task, "key binary, start int, name long, whole long, again boolean"
+            task,
+            "key binary, first int, last int, common long, cell long, strings array<long>, whole long, again boolean",
         ),
-        "single-strings",
+        "cells",
     )
-    repeated = named.groupBy("name").agg(
-        F.min("whole").alias("least"), F.max("whole").alias("most"), F.max("again").alias("again")
+
+    def repeated(rows: DataFrame, name: str) -> DataFrame:
+        """Names found in two different stretches or in a repeated one, and whether their cells differ."""
+        counted = rows.groupBy(name).agg(
+            F.min("whole").alias("_a"), F.max("whole").alias("_b"), F.max("again").alias("_again"),
+            (F.min("cell") < F.max("cell")).alias("differ"),
+        )
+        return counted.where("_again or _a < _b").select(name, "differ")
+
+    whole_cells = found.where("not again").select("key", "first", "last", "cell").join(repeated(found, "cell").select("cell"), "cell")
+    open_cells = stage(repeated(found, "common").where("differ").select("common"), "open-cells")
+    strings = found.join(broadcast_if_small(open_cells, MAX_BROADCAST_KEYS), "common", "left_semi").select(
+        "key", "first", "cell", "whole", "again", F.posexplode("strings").alias("i", "string")
     )
-    repeated = repeated.where("again or least < most").select("name")
-    return named.where("not again").join(repeated, "name").select("key", "start")
+    strings = stage(strings.select("key", (F.col("first") + F.col("i")).alias("first"), "cell", "whole", "again", "string"), "strings")
+    single = strings.where("not again").join(repeated(strings, "string").select("string"), "string")
+    return whole_cells.select("key", "first", "last").unionByName(single.select("key", "first", F.col("first").alias("last")))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -157,19 +195,19 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = stage(_stretches(long_texts, length), "stretches")
 
     variants = found.groupBy("short", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last", "place")).alias("one")
     )
     variants = stage(variants, "stretch-counts")
     differing = variants.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short")
     unsettled = variants.join(differing, "short", "left_semi").select("one.*", "whole", (F.col("n") > 1).alias("again"))
-    singles = _single_strings(unsettled, long_texts, length).distinct()
+    parts = _repeated_parts(unsettled, long_texts, length).distinct()
 
     # Copied texts are removed whole, so the places of their strings are of no more use.
     copied_keys = broadcast_if_small(copied, MAX_BROADCAST_KEYS)
     whole = found.join(variants.where("n > 1").select("short", "whole"), ["short", "whole"], "left_semi")
     spans = (
         whole.select("key", "first", "last")
-        .unionByName(singles.select("key", F.col("start").alias("first"), F.col("start").alias("last")))
+        .unionByName(parts)
         .join(copied_keys, "key", "left_anti")
         .groupBy("key")
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
