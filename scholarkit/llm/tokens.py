@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words a worker remembers; about 200 bytes each.  The table starts anew when full.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 500_000
 # Closing marks split off a word before it is looked up, so "end." shares the entry of "end".
 _CLOSING = ".,;:!?#$%&*()[]{}<>=+-/\\|~^_\""
 _PROBES = ("two words", "Ends here. Next", "a,b c### d&&& 12% e", "line\nbreak  and\ttab", "été 漢字 1999 it's")
