@@ -142,7 +142,8 @@ def shared_runs(pages: list[list[str]], run: int) -> tuple[np.ndarray, np.ndarra
     size = 1
     while size < run:
         step = min(size, run - size)
-        following = np.append(ranks[step:], np.full(step, -1))
+        following = np.full(len(ranks), -1)
+        following[: max(0, len(ranks) - step)] = ranks[step:]
         ranks = np.unique(ranks * (ranks.max() + 2) + following + 1, return_inverse=True)[1]
         size += step
     seen = np.unique(ranks * len(pages) + page_of)
