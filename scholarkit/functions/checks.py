@@ -38,7 +38,11 @@ def parse_inverted_index(col: Column | str) -> Column:
     Valid means a JSON object whose values are arrays of non-negative integers;
     ``{}`` is valid and gives an empty map.
     """
-    m = F.from_json(_c(col), INDEX_TYPE)
+    # Set between two others, the text must be one whole JSON value: nothing may follow it.
+    whole = F.from_json(
+        F.concat(F.lit('{"v":'), _c(col), F.lit(',"end":1}')), f"v {INDEX_TYPE}, end int", {"allowSingleQuotes": "false"}
+    )
+    m = F.when(whole["end"] == 1, whole["v"])
     ok = F.forall(
         F.map_values(m),
         lambda a: a.isNotNull() & F.forall(a, lambda x: x.isNotNull() & (x >= 0)),

@@ -39,8 +39,12 @@ def is_json_string_array(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     kind = F.schema_of_variant(F.try_parse_json(c))
     parsed = F.from_json(c, "array<string>")
+    # Set between two others, the text must be one whole JSON value: nothing may follow it.
+    whole = F.from_json(
+        F.concat(F.lit('{"v":'), c, F.lit(',"end":1}')), "v array<string>, end int", {"allowSingleQuotes": "false"}
+    )
     return F.coalesce(
-        kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(parsed, lambda x: x.isNotNull()),
+        kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(parsed, lambda x: x.isNotNull()) & (whole["end"] == 1),
         F.lit(False),
     )
 

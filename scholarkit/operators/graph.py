@@ -69,6 +69,8 @@ def pagerank(
         y = new
         if total is None or change <= tol * total:
             break
+    else:
+        raise RuntimeError("ranks did not settle within max_rounds")
     full = nodes.join(y, "id", "left") if y is not None else nodes.withColumn("y", F.lit(1.0))
     full = full.select("id", F.coalesce("y", F.lit(1.0)).alias("y"))
     total = full.agg(F.sum("y")).first()[0] or 1.0
@@ -152,10 +154,10 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str, dst: str, max_rou
         reached = frontier.join(edges, frontier["node"] == edges["_s"]).select(F.col("_d").alias("node")).distinct()
         fresh = cut_lineage(reached.join(seen, "node", "left_anti"))
         if fresh.limit(1).count() == 0:
-            break
+            return seen
         seen = cut_lineage(seen.unionByName(fresh.withColumn("level", F.lit(level))))
         frontier = fresh
-    return seen
+    raise RuntimeError("the search did not end within max_rounds")
 
 
 def label_propagation(edges: DataFrame, nodes: DataFrame, rounds: int = 5) -> DataFrame:

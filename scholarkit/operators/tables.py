@@ -50,7 +50,9 @@ class VersionedTable:
         return None if v is None else self.spark.read.parquet(self._version_path(v))
 
     def write(self, df: DataFrame, version: int) -> int:
-        """Write ``df`` as ``version`` (replacing any unfinished attempt) and log it."""
+        """Write ``df`` as ``version`` (replacing any unfinished attempt) and log it; a logged version stays as it is."""
+        if version in self.versions():
+            return self.read(version).count()
         target = self._version_path(version)
         df.write.mode("overwrite").parquet(target)
         n = self.spark.read.parquet(target).count()

@@ -18,7 +18,8 @@ DEFAULT_PATTERN = "covid"
 def search_titles(works: DataFrame, pattern: str, ignore_case: bool = False) -> DataFrame:
     """Works whose display_name contains ``pattern`` as a plain substring (no wildcards)."""
     if ignore_case:
-        return works.where(F.lower("display_name").contains(pattern.lower()))
+        # Lower case of the dotted capital I would otherwise be two characters.
+        return works.where(F.lower(F.translate("display_name", "İ", "i")).contains(pattern.replace("İ", "i").lower()))
     return works.where(F.col("display_name").contains(pattern))
 
 

@@ -201,16 +201,12 @@ def quarantine_reason(works: DataFrame) -> Column:
 
 
 def split_works(works: DataFrame, out: str) -> tuple[str, str]:
-    """Write works once, partitioned into ``outcome=clean`` and ``outcome=quarantine``.
-
-    One write job places every row in exactly one partition; the clean rows keep
-    their columns unchanged and quarantined rows carry their reason.
-    """
-    checked = works.withColumn("reason", quarantine_reason(works)).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    )
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return f"{out}/outcome=clean", f"{out}/outcome=quarantine"
+    """Write the clean works, their columns unchanged, and the failing ones with a ``reason``; return both paths."""
+    checked = works.withColumn("reason", quarantine_reason(works))
+    clean, quarantine = f"{out}/clean", f"{out}/quarantine"
+    checked.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(clean)
+    checked.where("reason IS NOT NULL").write.mode("overwrite").parquet(quarantine)
+    return clean, quarantine
 
 
 def quarantine_bad_works(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

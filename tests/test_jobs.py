@@ -164,7 +164,7 @@ def test_schema_audit_matches_row_rules(spark, odd_root):
 def test_quarantine_splits_every_row_once(spark, odd_root, scratch):
     out = f"{scratch}/checked"
     quarantined = quality.quarantine_bad_works(spark, odd_root, out=out)
-    clean = spark.read.parquet(f"{out}/outcome=clean")
+    clean = spark.read.parquet(f"{out}/clean")
     works = spark.read.parquet(f"{odd_root}/works.parquet")
     q_ids = [r.id for r in quarantined.collect()]
     assert clean.count() + len(q_ids) == works.count()
