@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ PROFILE_SIZE = 400
 # Distinct words a task counts before it passes their n-grams on.
 MAX_COUNTED_WORDS = 200_000
 # Distinct words whose n-grams a worker remembers while it labels documents.
-MAX_KNOWN_WORDS = 100_000
+MAX_KNOWN_WORDS = 300_000
 UNDETERMINED = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -75,6 +76,7 @@ class Labeller:
         self.grams: dict[str, int] = {}  # n-gram -> its column in ``ranks``
         self.names: list[str] = []
         self.ranks = np.zeros((len(self.langs), 0), dtype=np.int64)
+        self.ties = np.zeros(0, dtype=np.int64)  # orders n-grams of equal counts alike in every worker
         self.words: dict[str, np.ndarray] = {}
 
     def _columns(self, word: str) -> np.ndarray:
@@ -93,23 +95,19 @@ class Labeller:
             return UNDETERMINED, 0.0
         if len(self.words) > MAX_KNOWN_WORDS:
             self.words, self.grams, self.names = {}, {}, []
-            self.ranks = np.zeros((len(self.langs), 0), dtype=np.int64)
+            self.ranks, self.ties = np.zeros((len(self.langs), 0), dtype=np.int64), np.zeros(0, dtype=np.int64)
         for word in words:
             if word not in self.words:
                 self.words[word] = self._columns(word)
         columns = [self.words[w] for w in words]
         weights = np.repeat(np.fromiter(words.values(), np.int64), [len(c) for c in columns])
         counts = np.bincount(np.concatenate(columns), weights=weights, minlength=len(self.names))
-        present = np.flatnonzero(counts)
-        if len(present) > self.size:
-            # All n-grams that reach the last place's count; its ties are settled by name below.
-            least = np.partition(counts[present], len(present) - self.size)[len(present) - self.size]
-            present = present[counts[present] >= least]
-        top = sorted(present.tolist(), key=lambda c: (-counts[c], self.names[c]))[: self.size]
-        new = range(self.ranks.shape[1], len(self.names))
+        new = self.names[self.ranks.shape[1] :]
         if new:
-            added = [[places.get(self.names[c], -1) for c in new] for places in self.places]
-            self.ranks = np.hstack([self.ranks, np.array(added)])
+            self.ranks = np.hstack([self.ranks, np.array([[places.get(g, -1) for g in new] for places in self.places])])
+            self.ties = np.append(self.ties, [crc32(g.encode()) for g in new])
+        present = np.flatnonzero(counts)
+        top = present[np.lexsort((self.ties[present], -counts[present]))[: self.size]]
         ranks = self.ranks[:, top]
         distances = np.where(ranks < 0, self.size, np.abs(ranks - np.arange(len(top)))).sum(axis=1)
         best = int(distances.argmin())
