@@ -1,7 +1,8 @@
 """Command-line runner: ``python -m scholarkit <job> <snapshot-root> <output>``.
 
 Runs one job over a snapshot and writes its result as Parquet, replacing any
-earlier output at that path.  ``--list`` prints the job names.
+earlier output at that path.  ``--list`` prints the job names.  Jobs that keep
+tables of their own between runs take their folder by ``--out`` or ``--target``.
 """
 
 from __future__ import annotations
@@ -60,6 +61,8 @@ def main(argv=None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="snapshot folder with one <table>.parquet per table")
     parser.add_argument("output", nargs="?", help="Parquet folder for the result")
+    parser.add_argument("--out", help="folder of the tables that the job writes or resumes")
+    parser.add_argument("--target", help="table that the job updates")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     known = jobs()
@@ -68,5 +71,9 @@ def main(argv=None) -> None:
         return
     if args.job not in known or not args.root or not args.output:
         parser.error("need a known job, a snapshot root and an output path (see --list)")
+    folders = {k: v for k, v in (("out", args.out), ("target", args.target)) if v}
+    unknown = set(folders) - set(inspect.signature(known[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no --{sorted(unknown)[0]}")
     spark = SparkSession.builder.appName(f"scholarkit-{args.job}").getOrCreate()
-    known[args.job](spark, args.root).write.mode("overwrite").parquet(args.output)
+    known[args.job](spark, args.root, **folders).write.mode("overwrite").parquet(args.output)

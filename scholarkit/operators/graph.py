@@ -39,7 +39,9 @@ def pagerank(
     nodes = cut_lineage(nodes.select("id"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     # Edges carry their source's out-degree; they are the only large input of a round.
-    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", "deg"))
+    # They are laid out by source once, so that a round moves only ranks to them.
+    spread = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", "deg").repartition(spread, "src"))
     # Only nodes with in-links change: every other node keeps y = 1, so a round
     # is one join of the edges with the changing values and one aggregation.
     y = None
@@ -114,29 +116,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.unionByName(roots)
 
 
-def min_label_components(links: DataFrame, node: str, hub: str, max_rounds: int = 1000) -> DataFrame:
+def min_label_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     """``node, component_id``: the smallest node key connected through shared hubs.
 
-    Nodes are linked when they share a hub (authors sharing a work).  Labels
-    spread over the bipartite node-hub graph (hub label = min of its nodes,
-    node label = min of its hubs), so no node pairs are ever generated.
+    Nodes are linked when they share a hub (authors sharing a work).  Linking
+    every node of a hub to the hub's smallest one connects the same nodes, so no
+    node pairs are generated.
     """
-    links = cut_lineage(links.select(node, hub).distinct())
-    labels = cut_lineage(links.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        hub_label = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("hl"))
-        proposed = links.join(hub_label, hub).groupBy(node).agg(F.min("hl").alias("pl"))
-        new = labels.join(proposed, node, "left").select(
-            node, F.least("label", F.coalesce("pl", "label")).alias("label")
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), node).where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component_id")
-    raise RuntimeError("components did not settle within max_rounds")
+    links = stage(links.select(F.col(node).alias("_n"), F.col(hub).alias("_h")).distinct(), "hubs")
+    least = links.groupBy("_h").agg(F.min("_n").alias("_least"))
+    roots = connected_components(links.join(least, "_h").select("_n", "_least"))
+    nodes = links.select("_n").distinct()
+    return nodes.join(roots, F.col("_n") == F.col("node"), "left").select(
+        F.col("_n").alias(node), F.coalesce("root", "_n").alias("component_id")
+    )
 
 
 def bfs_levels(edges: DataFrame, sources: DataFrame, src: str, dst: str, max_rounds: int = 100_000) -> DataFrame:
@@ -160,18 +153,26 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str, dst: str, max_rou
     raise RuntimeError("the search did not end within max_rounds")
 
 
-def label_propagation(edges: DataFrame, nodes: DataFrame, rounds: int = 5) -> DataFrame:
+def label_propagation(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``id, label``: community labels by synchronous label propagation.
 
     Every node takes the label most frequent among its neighbours (ties to the
-    smallest label), starting from its own id, for a fixed number of rounds.
+    smallest label), starting from its own id, until labels settle.  On an
+    undirected graph this always ends in labels that stay or in two that
+    alternate; a node that alternates gets the smaller of its two.
     """
-    undirected = cut_lineage(
+    undirected = stage(
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst")).distinct()
+        .where(F.col("src") != F.col("dst")).distinct(),
+        "links",
     )
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(rounds):
+
+    def state(df: DataFrame) -> int | None:
+        return df.agg(F.sum(F.xxhash64("id", "label").cast("decimal(38,0)"))).first()[0]
+
+    before = stage(nodes.select("id", F.col("id").alias("label")), "labels")
+    labels, states = before, [None, state(before)]
+    while True:
         votes = (
             undirected.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"), "label")
@@ -181,5 +182,13 @@ def label_propagation(edges: DataFrame, nodes: DataFrame, rounds: int = 5) -> Da
         new = labels.join(best.select("id", F.col("b.label").alias("nl")), "id", "left").select(
             "id", F.coalesce("nl", "label").alias("label")
         )
-        labels = cut_lineage(new)
-    return labels
+        new = stage(new, "labels")
+        states.append(state(new))
+        if states[-1] in states[-3:-1]:
+            release(undirected)
+            return new.join(labels.withColumnRenamed("label", "_old"), "id").select(
+                "id", F.least("label", "_old").alias("label")
+            )
+        if before is not labels:
+            release(before)
+        before, labels = labels, new

@@ -16,7 +16,6 @@ from ..sources.delimited import (
     read_csv_inferred,
     read_csv_lossless,
     read_typed_tsv,
-    write_csv,
     write_csv_lossless,
     write_tsv,
 )
@@ -26,11 +25,13 @@ LOSSLESS_COLUMNS = ("id", "doi", "title", "display_name", "abstract_inverted_ind
 
 
 def export_reload(spark: SparkSession, root: str, out: str | None = None, n: int = 1000) -> DataFrame:
-    """Export ``n`` (id, doi) pairs as CSV with headers, then read the folder back with inferred types."""
+    """Export ``n`` (id, doi) pairs as CSV with headers, then read the folder back with inferred types.
+
+    A DOI is text whatever it looks like, so ``10.1000`` does not turn into a number."""
     out = out or scratch_path(spark, "id_doi")
     sample = Snapshot(spark, root)["works"].select("id", "doi").limit(n)
-    write_csv(sample, out)
-    back = read_csv_inferred(spark, out)
+    write_csv_lossless(sample, out)
+    back = read_csv_inferred(spark, out, text=("doi",))
     return back.select(F.col("id").cast("bigint").alias("id"), F.col("doi").cast("string").alias("doi"))
 
 

@@ -89,9 +89,9 @@ def citation_cascade(spark: SparkSession, root: str) -> DataFrame:
     return levels.where(F.col("level") > 0).select(F.col("node").alias("work_id"), F.col("level").cast("int").alias("hops"))
 
 
-def citation_communities(spark: SparkSession, root: str, rounds: int = 5) -> DataFrame:
+def citation_communities(spark: SparkSession, root: str) -> DataFrame:
     """Communities of densely citing works by label propagation on the undirected citation graph."""
     snap = Snapshot(spark, root)
     nodes, edges = citation_graph(snap["works"], snap["works_referenced_works"])
-    labels = label_propagation(edges, nodes, rounds)
+    labels = label_propagation(edges, nodes)
     return labels.select(F.col("id").alias("work_id"), F.col("label").alias("community_id"))

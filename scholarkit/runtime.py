@@ -49,7 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     root = shared_root(spark) + "/checkpoints"
-    sc.setCheckpointDir(root)
+    sc.setCheckpointDir(root)  # makes a folder of its own in there, removed when the process ends
+    _scratch[sc.getCheckpointDir()] = spark
     return root
 
 

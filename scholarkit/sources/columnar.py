@@ -8,6 +8,7 @@ progress log and, when run again after a stop, rewrites only unfinished tables.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,15 @@ from pyspark.sql.utils import AnalysisException
 from .. import catalog
 from ..functions.ids import numeric_key
 from ..functions.lists import append_list_arrays
-from ..runtime import scratch_path
+from ..runtime import scratch_path, shared_root
 from .snapshot import Snapshot
 
 _PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("n_rows", T.LongType())]
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("input_state", T.LongType()),
+    ]
 )
 
 
@@ -65,21 +70,31 @@ def _report(snap: Snapshot, out: str, tables) -> DataFrame:
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 
-def snapshot_to_columnar(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write every core table as Parquet under ``out/<table>``; report rows and unconverted keys."""
+def snapshot_to_columnar(spark: SparkSession, root: str, out: str | None = None, text: bool = False) -> DataFrame:
+    """Write every core table as Parquet under ``out/<table>``; report rows and unconverted keys.
+
+    With ``text`` the snapshot is tab-separated text, one ``<table>.tsv`` per table.
+    """
     out = out or scratch_path(spark, "columnar")
-    snap = Snapshot(spark, root)
+    snap = Snapshot(spark, root, text=text)
     for t in catalog.CORE_TABLES:
         write_columnar_table(snap, t, out)
     return _report(snap, out, catalog.CORE_TABLES)
 
 
-def finished_tables(spark: SparkSession, out: str) -> set[str]:
+def input_state(snap: Snapshot, table: str) -> int:
+    """A number that changes when a file of the table is added, removed or rewritten; no file is read."""
+    files = snap.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(snap.path(table))
+    return files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0] or 0
+
+
+def finished_tables(spark: SparkSession, out: str) -> set[tuple[str, int]]:
+    """Tables written whole, each with the state of the input it was written from."""
     try:
-        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{out}/_progress").select("table_name").collect()
+        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{out}/_progress").collect()
     except AnalysisException:
         return set()
-    return {r[0] for r in rows}
+    return {(r.table_name, r.input_state) for r in rows}
 
 
 def restartable_load(spark: SparkSession, root: str, out: str, stop_after: int | None = None) -> DataFrame:
@@ -87,24 +102,32 @@ def restartable_load(spark: SparkSession, root: str, out: str, stop_after: int |
 
     A table is written with one overwrite job and then recorded in ``out/_progress``;
     a stop between the two only means the table is rewritten on the next run.
+    A table whose input files have changed since is written anew.
     ``stop_after`` ends the run after that many newly written tables (for drills).
     """
     snap = Snapshot(spark, root)
     done = finished_tables(spark, out)
+    states = {t: input_state(snap, t) for t in catalog.CORE_TABLES}
     written = 0
-    for t in catalog.CORE_TABLES:
-        if t in done:
+    for t, state in states.items():
+        if (t, state) in done:
             continue
         if stop_after is not None and written >= stop_after:
             raise InterruptedError(f"stopped after {written} tables")
         write_columnar_table(snap, t, out)
         n = spark.read.parquet(f"{out}/{t}").count()
-        spark.createDataFrame([(t, n)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/_progress")
+        spark.createDataFrame([(t, n, state)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/_progress")
         written += 1
     progress = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{out}/_progress")
     # A table recorded twice (stop after its log write, then a rerun) has one row count.
-    return progress.groupBy("table_name").agg(F.max("n_rows").alias("n_rows"))
+    current = spark.createDataFrame(list(states.items()), "table_name string, input_state long")
+    return progress.join(current, ["table_name", "input_state"], "left_semi").groupBy("table_name").agg(F.max("n_rows").alias("n_rows"))
 
 
 def restartable_snapshot_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return restartable_load(spark, root, out or scratch_path(spark, "columnar_load"))
+    """Convert the snapshot, going on where an earlier, stopped run of the same ``root`` ended.
+
+    By default the tables go to a folder under the shared work root that is the same in every run.
+    """
+    name = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
+    return restartable_load(spark, root, out or f"{shared_root(spark)}/columnar_load-{name}")

@@ -24,6 +24,9 @@ from .. import catalog
 _NULL_MARK = "\ufdd0\ufffe\uffff"
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_LOSSLESS = {
+    "header": "true", "escape": '"', "multiLine": "true", "nullValue": _NULL_MARK, "emptyValue": "", **_KEEP_SPACES,
+}
 
 
 def encode_nested(df: DataFrame) -> DataFrame:
@@ -68,14 +71,44 @@ def read_typed_tsv(
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
+def write_text_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write ``df`` as tab-separated text in which tabs, line breaks, quotes and backslashes survive.
+
+    NULL and empty text both become empty cells.
+    """
+    (
+        encode_nested(df).write.mode(mode)
+        .options(sep="\t", header="true", escape='"', nullValue="", emptyValue="",
+                 timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", **_KEEP_SPACES)
+        .csv(path)
+    )
+
+
+def read_text_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+    """Read a snapshot table from quoted tab-separated text by its declared schema.
+
+    Values may span lines, so one task reads each file; with ``multi_line=False``
+    large files are split between tasks and line breaks end a row.
+    """
+    return read_typed_tsv(spark, path, table, quote='"', escape='"', multiLine=str(multi_line).lower())
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Comma-separated part files, each with a header line; nested columns as JSON text."""
     encode_nested(df).write.mode(mode).options(header="true", **_KEEP_SPACES).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder with header lines, naming columns from the header and inferring types."""
-    return spark.read.options(header="true", inferSchema="true", **_KEEP_SPACES).csv(path)
+def read_csv_inferred(spark: SparkSession, path: str, text: tuple[str, ...] = ()) -> DataFrame:
+    """Read a CSV folder with header lines, naming columns from the header and inferring types.
+
+    With ``text``, the folder is one written by :func:`write_csv_lossless`, and the
+    named columns stay text even where all their values look like numbers or dates.
+    """
+    if not text:
+        return spark.read.options(header="true", inferSchema="true", **_KEEP_SPACES).csv(path)
+    found = spark.read.options(inferSchema="true", **_LOSSLESS).csv(path).schema
+    kept = [T.StructField(f.name, T.StringType()) if f.name in text else f for f in found.fields]
+    return read_csv_lossless(spark, path, T.StructType(kept))
 
 
 def write_csv_lossless(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -89,15 +122,4 @@ def write_csv_lossless(df: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 def read_csv_lossless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv_lossless` with an explicit schema."""
-    return (
-        spark.read.schema(schema)
-        .options(
-            header="true",
-            escape='"',
-            multiLine="true",
-            nullValue=_NULL_MARK,
-            emptyValue="",
-            **_KEEP_SPACES,
-        )
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_LOSSLESS).csv(path)

@@ -1,4 +1,4 @@
-"""Open a snapshot: one columnar table per name under a root folder.
+"""Open a snapshot: one table per name under a root folder, as Parquet or as tab-separated text.
 
 Tables are read lazily by name and checked against their declared schema: a
 missing table or column fails the job, declared columns come back in declared
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import catalog
 from ..functions.lists import append_list_arrays
+from .delimited import read_text_table
 
 
 def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
@@ -56,25 +57,37 @@ class Snapshot:
         with_arrays: bool = False,
         suffix: str = ".parquet",
         declared: bool = True,
+        text: bool = False,
+        multi_line: bool = True,
     ):
-        """``suffix`` is the table folder or file suffix (``""`` for a converted
+        """``text`` opens ``<table>.tsv`` files or folders of tab-separated text with a
+        header line (``multi_line`` as in :func:`read_text_table`).  ``suffix`` is the table folder or file suffix (``""`` for a converted
         snapshot written by :mod:`scholarkit.sources.columnar`); ``declared=False``
         keeps stored columns and types as they are."""
         self.spark = spark
         self.root = root
         self.with_arrays = with_arrays
-        self.suffix = suffix
+        self.suffix = ".tsv" if text and suffix == ".parquet" else suffix
+        self.text = text
+        self.multi_line = multi_line
         self.declared = declared
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = read_table(self.spark, self.root, name, self.suffix, self.declared)
+            if self.text:
+                catalog.columns(name)  # unknown names fail before any file access
+                df = read_text_table(self.spark, self.path(name), name, self.multi_line)
+            else:
+                df = read_table(self.spark, self.root, name, self.suffix, self.declared)
             if self.with_arrays and self.declared:
                 df = append_list_arrays(df, name)
             self._cache[name] = df
         return self._cache[name]
 
+    def path(self, name: str) -> str:
+        return table_path(self.root, name, self.suffix)
+
     def tables(self, names=catalog.CORE_TABLES) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
 
