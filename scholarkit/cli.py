@@ -25,6 +25,7 @@ from .plans import (
     loading,
     mesh,
     models,
+    monitoring,
     quality,
     texts,
     upserts,
@@ -35,7 +36,7 @@ from .streaming import jobs as streaming_jobs
 
 _MODULES = (
     explore, exchange, lists, loading, citations, authors, concepts, venues, mesh,
-    identifiers, quality, texts, approx, graphs, models, upserts, columnar, snapshot, streaming_jobs,
+    identifiers, quality, texts, approx, graphs, models, monitoring, upserts, columnar, snapshot, streaming_jobs,
 )
 
 

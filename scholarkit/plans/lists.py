@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.lists import explode_list, text_to_array as to_array
-from ..sources.snapshot import Snapshot
+from ..sources.snapshot import Snapshot, read_table
 
 
 def append_array(df: DataFrame, keep: list[str], column: str) -> DataFrame:
@@ -46,11 +46,14 @@ def venue_id_issns(venues_ids: DataFrame) -> DataFrame:
     return venues_ids.withColumn("issn_array", to_array("issn"))
 
 
-def concept_umls_arrays(concepts_ids: DataFrame) -> DataFrame:
-    """Concept external-id rows with ``umls_aui_array`` and ``umls_cui_array`` appended."""
-    return concepts_ids.withColumns(
-        {"umls_aui_array": to_array("umls_aui"), "umls_cui_array": to_array("umls_cui")}
-    )
+def concept_umls_aui(spark: SparkSession, root: str) -> DataFrame:
+    """Concept external-id rows with the array of their UMLS atom ids appended."""
+    return read_table(spark, root, "concepts_ids").withColumn("umls_aui_array", to_array("umls_aui"))
+
+
+def concept_umls_cui(spark: SparkSession, root: str) -> DataFrame:
+    """Concept external-id rows with the array of their UMLS concept ids appended."""
+    return read_table(spark, root, "concepts_ids").withColumn("umls_cui_array", to_array("umls_cui"))
 
 
 TEXT_TO_ARRAY_SQL = r"""

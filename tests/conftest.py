@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 CORE = [
     "works", "works_ids", "works_referenced_works", "works_concepts", "works_authorships",
     "works_mesh", "works_host_venues", "authors", "concepts", "concepts_ancestors",
-    "institutions", "venues",
+    "institutions", "venues", "concepts_ids", "authors_counts_by_year", "works_open_access",
 ]
 
 
