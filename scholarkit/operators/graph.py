@@ -39,9 +39,11 @@ def pagerank(
     nodes = cut_lineage(nodes.select("id"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     # Edges carry their source's out-degree; they are the only large input of a round.
-    # They are laid out by source once, so that a round moves only ranks to them.
+    # They are laid out by source and cached once, so that a round moves only ranks to them.
     spread = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", "deg").repartition(spread, "src"))
+    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", "deg"))
+    weighted = weighted.repartition(spread, "src").sortWithinPartitions("src").persist()
+    weighted.count()  # the planner knows the layout only once it is there
     # Only nodes with in-links change: every other node keeps y = 1, so a round
     # is one join of the edges with the changing values and one aggregation.
     y = None
@@ -73,6 +75,7 @@ def pagerank(
             break
     else:
         raise RuntimeError("ranks did not settle within max_rounds")
+    weighted.unpersist()
     full = nodes.join(y, "id", "left") if y is not None else nodes.withColumn("y", F.lit(1.0))
     full = full.select("id", F.coalesce("y", F.lit(1.0)).alias("y"))
     total = full.agg(F.sum("y")).first()[0] or 1.0
