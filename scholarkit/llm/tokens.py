@@ -19,6 +19,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_WORDS = 500_000
 # Closing marks split off a word before it is looked up, so "end." shares the entry of "end".
 _CLOSING = ".,;:!?#$%&*()[]{}<>=+-/\\|~^_\""
+# Letters up to this one (Latin) are put into the model's alphabet here.
+_LAST_LETTER = 0x17F
+_WORD_PROBES = ("words", "thingamabobs", "Größe", "ÉTÉ", "niñoÿ", "Łódź", "NAÏVETÉ")
 _PROBES = ("two words", "Ends here. Next", "a,b c### d&&& 12% e", "line\nbreak  and\ttab", "été 漢字 1999 it's")
 
 
@@ -29,20 +32,56 @@ def tokenizer_json(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+class Words(dict):
+    """Ids of words, as bytes; a word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, max_words: int):
+        self.tokenizer, self.model, self.max_words = tokenizer, tokenizer.model, max_words
+        # How the model is shown each letter; words of other characters go through the whole library.
+        self.letters: dict[str, str] = {}
+        if tokenizer.normalizer and tokenizer.pre_tokenizer:
+            for letter in filter(str.isalpha, map(chr, range(_LAST_LETTER + 1))):
+                shown = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+                if len(shown) == 1:
+                    self.letters[letter] = shown[0][0]
+            if any(self.from_model(w) != self.from_library(w) for w in _WORD_PROBES):
+                self.letters = {}
+
+    def from_library(self, text: str) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", found[0].ids).tobytes()
+
+    def from_model(self, word: str) -> bytes:
+        shown = "".join(map(self.letters.__getitem__, word))
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(_CLOSING)
+        # Marks that follow another mark belong to one piece with it.
+        if stem != word and stem[-1:].lower().isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            try:
+                ids = self.from_model(word)
+            except KeyError:
+                ids = self.from_library(word)
+        if len(self) >= self.max_words:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
     def __init__(self, content: str, max_words: int = MAX_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
-        self.tokenizer = Tokenizer.from_str(content)
-        self.model = self.tokenizer.model
-        self.max_words = max_words
-        self.words: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(content)
+        self.words = Words(tokenizer, max_words)
         # Strings that the library turns into one special id wherever they stand, even inside a word.
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Whether plain lower-case words reach the model as they are, and whether words are independent.
-        self.plain = all(self._model(w) == self._library([w])[0] for w in ("words", "thingamabobs"))
-        self.by_word = all(self._joined(p) == self._library([p])[0] for p in _PROBES)
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        # Whether words are independent of each other.
+        self.by_word = all(self._joined(p) == self.words.from_library(p) for p in _PROBES)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text without special tokens added; empty for null or empty text."""
@@ -50,45 +89,10 @@ class Encoder:
             return b""
         if self.by_word and not any(s in text for s in self.special):
             return self._joined(text)
-        return self._library([text])[0]
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def _model(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+        return self.words.from_library(text)
 
     def _joined(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.words.get, words))
-        if None in found:
-            self._learn({word for word, ids in zip(words, found, strict=True) if ids is None})
-            found = [self.words[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
-        return b"".join(found)
-
-    def _learn(self, words: set[str]) -> None:
-        known = self.words
-        if len(known) > self.max_words:
-            known.clear()
-        later, others = [], set()
-        for word in words:
-            stem = word.rstrip(_CLOSING)
-            tail = word[len(stem) :]
-            if stem not in known:
-                if self.plain and stem.isascii() and stem.isalpha() and stem.islower():
-                    known[stem] = self._model(stem)
-                else:
-                    others.add(stem)
-            if tail not in known:
-                others.add(tail)
-            if tail:
-                later.append((word, stem, tail))
-        if others:
-            found = list(others)
-            known.update(zip(found, self._library(found), strict=True))
-        for word, stem, tail in later:
-            known[word] = known[stem] + known[tail]
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders: dict[int, Encoder] = {}

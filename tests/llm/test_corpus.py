@@ -20,6 +20,7 @@ from scholarkit.llm import (
     pages,
     repeats,
     token_store,
+    tokens,
     toxicity,
     urls,
 )
@@ -85,6 +86,14 @@ def test_packing_lays_every_id_into_one_place(docs, none):
     assert packing.pack(none).count() == 0
 
 
+def test_word_table_gives_the_tokenizers_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read(), max_words=50)
+    last = [*map(chr, range(1, 0x180)), "\u0301", "\u03a3", "\u201d", "\u2014", "\u212a", "\u4e00", "\U0001f600"]
+    for text in (f"{c}{more} Wort{c}{more}" for c in last for more in ("", ".", "'s", ",)", "e\u0301")):
+        assert encoder.encode(text) == encoder.words.from_library(text), text
+
+
 def test_cheapest_cuts_match_trying_all():
     ends, penalties, length = [3, 5, 9, 10, 14, 17, 20], [8, 0, 2, 8, 1, 8, 0], 8
 
