@@ -100,12 +100,21 @@ def _id_counts(tokens: DataFrame) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
+        gathered, size = [], 0
+
+        def added() -> np.ndarray:
+            counts = np.bincount(np.concatenate(gathered), minlength=len(total))
+            counts[: len(total)] += total
+            return counts
+
         for batch in batches:
             for ids, wide in rows(batch, "ids", "wide"):
-                counts = np.bincount(_unpacked(ids, wide))
-                if len(counts) > len(total):
-                    total = np.pad(total, (0, len(counts) - len(total)))
-                total[: len(counts)] += counts
+                gathered.append(_unpacked(ids, wide))
+                size += len(gathered[-1])
+                if size >= BLOCK_TOKENS:
+                    total, gathered, size = added(), [], 0
+        if gathered:
+            total = added()
         seen = np.flatnonzero(total)
         yield arrow_batch(schema, [seen.tolist(), total[seen].tolist()])
 
