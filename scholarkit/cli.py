@@ -61,7 +61,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="scholarkit", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="snapshot folder with one <table>.parquet per table")
-    parser.add_argument("output", nargs="?", help="Parquet folder for the result")
+    parser.add_argument("output", nargs="?", help="new Parquet folder for the result")
     parser.add_argument("--out", help="folder of the tables that the job writes or resumes")
     parser.add_argument("--target", help="table that the job updates")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
@@ -77,4 +77,4 @@ def main(argv=None) -> None:
     if unknown:
         parser.error(f"{args.job} takes no --{sorted(unknown)[0]}")
     spark = SparkSession.builder.appName(f"scholarkit-{args.job}").getOrCreate()
-    known[args.job](spark, args.root, **folders).write.mode("overwrite").parquet(args.output)
+    known[args.job](spark, args.root, **folders).write.parquet(args.output)

@@ -1,8 +1,8 @@
-"""Export and re-import jobs: CSV folders and tab-separated snapshot text.
+"""Export and re-import jobs: CSV folders, tab-separated snapshot text and nested JSON records.
 
 Each job writes through Spark's distributed writer into a folder it owns under
-the shared work root (or a caller-supplied folder), replacing earlier output,
-then reads the folder back as a new relation.
+the shared work root (or a new folder that the caller names), then reads the
+folder back as a new relation.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from ..sources.delimited import (
 )
 from ..sources.snapshot import Snapshot
 
+# Link tables of a work's nested record: one struct for the first two, an array of rows for the others.
+RECORD_PARTS = ("ids", "open_access")
+RECORD_LISTS = ("host_venues", "authorships", "concepts", "mesh", "referenced_works", "related_works")
 LOSSLESS_COLUMNS = ("id", "doi", "title", "display_name", "abstract_inverted_index")
 
 
@@ -48,3 +51,30 @@ def scan_typed_tsv(spark: SparkSession, root: str, out: str | None = None, table
     out = out or scratch_path(spark, f"{table}_tsv")
     write_tsv(Snapshot(spark, root)[table], out)
     return read_typed_tsv(spark, out, catalog.schema(table))
+
+
+def nested_works(snapshot: Snapshot) -> DataFrame:
+    """One row per work with its rows of the other work tables nested in it.
+
+    ``ids`` and ``open_access`` are structs, NULL for a work without such a row.
+    The other parts are sorted arrays of distinct rows, empty for a work without
+    any.  Every table is grouped and joined on the work's id, so each is shuffled once.
+    """
+    records = snapshot["works"]
+    for part in (*RECORD_PARTS, *RECORD_LISTS):
+        rows = snapshot[f"works_{part}"]
+        columns = [c for c in rows.columns if c != "work_id"]
+        value = F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
+        # Rows of the first two tables that share a work are copies of each other.
+        nested = F.first(value) if part in RECORD_PARTS else F.sort_array(F.collect_set(value))
+        grouped = rows.groupBy(F.col("work_id").alias("_work_id")).agg(nested.alias(part))
+        records = records.join(grouped, F.col("id") == F.col("_work_id"), "left").drop("_work_id")
+    return records.withColumns({part: F.coalesce(part, F.array()) for part in RECORD_LISTS})
+
+
+def nested_work_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every work's nested record as one line of JSON, and read the records back from there."""
+    out = out or scratch_path(spark, "work_records")
+    records = nested_works(Snapshot(spark, root))
+    records.write.json(out)
+    return spark.read.schema(records.schema).json(out)

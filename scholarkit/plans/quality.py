@@ -204,8 +204,8 @@ def split_works(works: DataFrame, out: str) -> tuple[str, str]:
     """Write the clean works, their columns unchanged, and the failing ones with a ``reason``; return both paths."""
     checked = works.withColumn("reason", quarantine_reason(works))
     clean, quarantine = f"{out}/clean", f"{out}/quarantine"
-    checked.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(clean)
-    checked.where("reason IS NOT NULL").write.mode("overwrite").parquet(quarantine)
+    checked.where("reason IS NULL").drop("reason").write.parquet(clean)
+    checked.where("reason IS NOT NULL").write.parquet(quarantine)
     return clean, quarantine
 
 

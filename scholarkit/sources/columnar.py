@@ -9,6 +9,8 @@ progress log and, when run again after a stop, rewrites only unfinished tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ _PROGRESS_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("input_state", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("finished_at", T.TimestampType()),
     ]
 )
 
@@ -48,7 +52,7 @@ def unconverted_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_columnar_table(snap: Snapshot, table: str, out: str) -> None:
-    columnar_form(snap[table], table).write.mode("overwrite").parquet(f"{out}/{table}")
+    columnar_form(snap[table], table).write.parquet(f"{out}/{table}")
 
 
 _REPORT_SCHEMA = T.StructType(
@@ -97,26 +101,34 @@ def finished_tables(spark: SparkSession, out: str) -> set[tuple[str, int]]:
     return {(r.table_name, r.input_state) for r in rows}
 
 
+def loaded_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The tables that :func:`restartable_load` finished in ``out``, each as last written."""
+    progress = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{out}/_progress")
+    newest = progress.groupBy("table_name").agg(F.max_by("path", "finished_at").alias("path"))
+    return {r.table_name: spark.read.parquet(r.path) for r in newest.collect()}
+
+
 def restartable_load(spark: SparkSession, root: str, out: str, stop_after: int | None = None) -> DataFrame:
     """Convert the snapshot into ``out``, resuming after a stop without redoing finished tables.
 
-    A table is written with one overwrite job and then recorded in ``out/_progress``;
-    a stop between the two only means the table is rewritten on the next run.
+    Each run writes into a folder of its own under ``out`` and records every finished
+    table, with its ``path``, in ``out/_progress``.  A table that was being written at a
+    stop has no record, so it is never read and the next run writes it again.
     A table whose input files have changed since is written anew.
     ``stop_after`` ends the run after that many newly written tables (for drills).
     """
     snap = Snapshot(spark, root)
     done = finished_tables(spark, out)
     states = {t: input_state(snap, t) for t in catalog.CORE_TABLES}
-    written = 0
+    written, folder = 0, f"{out}/run-{uuid.uuid4().hex[:12]}"
     for t, state in states.items():
         if (t, state) in done:
             continue
         if stop_after is not None and written >= stop_after:
             raise InterruptedError(f"stopped after {written} tables")
-        write_columnar_table(snap, t, out)
-        n = spark.read.parquet(f"{out}/{t}").count()
-        spark.createDataFrame([(t, n, state)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/_progress")
+        write_columnar_table(snap, t, folder)
+        n = spark.read.parquet(f"{folder}/{t}").count()
+        spark.createDataFrame([(t, n, state, f"{folder}/{t}", datetime.now(UTC))], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/_progress")
         written += 1
     progress = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{out}/_progress")
     # A table recorded twice (stop after its log write, then a rerun) has one row count.

@@ -37,7 +37,7 @@ def encode_nested(df: DataFrame) -> DataFrame:
     )
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``df`` as tab-separated text with one header line per part file.
 
     NULL and empty text become empty cells and values are never quoted, as in
@@ -71,7 +71,7 @@ def read_typed_tsv(
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def write_text_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_text_table(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``df`` as tab-separated text in which tabs, line breaks, quotes and backslashes survive.
 
     NULL and empty text both become empty cells.
@@ -93,7 +93,7 @@ def read_text_table(spark: SparkSession, path: str, table: str, multi_line: bool
     return read_typed_tsv(spark, path, table, quote='"', escape='"', multiLine=str(multi_line).lower())
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Comma-separated part files, each with a header line; nested columns as JSON text."""
     encode_nested(df).write.mode(mode).options(header="true", **_KEEP_SPACES).csv(path)
 
@@ -111,7 +111,7 @@ def read_csv_inferred(spark: SparkSession, path: str, text: tuple[str, ...] = ()
     return read_csv_lossless(spark, path, T.StructType(kept))
 
 
-def write_csv_lossless(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_lossless(df: DataFrame, path: str, mode: str = "error") -> None:
     """CSV that :func:`read_csv_lossless` reads back value for value."""
     (
         encode_nested(df).write.mode(mode)

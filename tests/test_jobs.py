@@ -397,12 +397,12 @@ def test_columnar_conversion_and_restart(spark, odd_root, scratch):
         columnar.restartable_load(spark, odd_root, out, stop_after=5)
     resumed = {r.table_name: r.n_rows for r in columnar.restartable_load(spark, odd_root, out).collect()}
     assert resumed == full
+    loaded = columnar.loaded_tables(spark, out)
     for t in catalog.CORE_TABLES:
         a = spark.read.parquet(f"{scratch}/one/{t}")
-        b = spark.read.parquet(f"{out}/{t}")
+        b = loaded[t]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    ws = spark.read.parquet(f"{out}/works_authorships")
-    assert dict(ws.dtypes)["author_id"] == "bigint"
+    assert dict(loaded["works_authorships"].dtypes)["author_id"] == "bigint"
 
 
 def test_upsert_authors_is_order_free_and_idempotent(spark, odd_root, scratch):
