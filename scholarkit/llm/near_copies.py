@@ -10,6 +10,13 @@ Members of a region whose signatures agree often enough, directly or through
 others, form a bundle.  A bundle's full shingle sets are brought together, all of
 its pairs are compared exactly, and it returns links that tie together whatever is
 similar enough.  Groups are the components of these links.
+
+Dividing a crowded region parts some texts from their near copies, for example
+where thousands of documents share a long template.  So the texts of crowded
+regions are compared once more, without sampling or probability.  Two similar texts
+share either a rare shingle, and meet in the list of texts that hold it, or
+only frequent ones.  Then their frequent shingles and the number of the others
+decide, and texts with the same frequent shingles need one comparison for all.
 """
 
 from __future__ import annotations
@@ -25,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from ..runtime import broadcast_if_small, stage
-from .batches import arrow_batch, rows
+from .batches import SLICE_ROWS, arrow_batch, rows
 from .contamination import Hashes, runs
 
 SHINGLE_WORDS = 5
@@ -37,11 +44,15 @@ TREES = 12
 TREE_SLOTS, MIN_PREFIX = 8, 2
 # Members of a region that are compared with each other; a larger region is divided by its next slot.
 REGION = 500
+# Shingles that more texts of crowded regions hold are frequent.
+RARE_TEXTS = 100
+# Sets of frequent shingles that are compared with as many others at a time.
+BLOCK_SETS = 1000
 # Slots out of SLOTS in which members of a bundle agree at least; 48 are expected at 75 percent, with a deviation of 3.5.
 BUNDLE_SLOTS = 35
 # Shingles counted at a time when a bundle's sets are compared.
 COUNTED_SHINGLES = 4096
-# Text keys sent to every executor (16 bytes each); beyond this they are joined by shuffle.
+# Text keys, regions or shingles sent to every executor (16 bytes each at most); beyond this they are joined by shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
 _random = np.random.default_rng(7)
@@ -106,8 +117,8 @@ def groups(near: np.ndarray) -> list[list[tuple[int, int]]]:
     return found
 
 
-def similar(sets: list[np.ndarray]) -> np.ndarray:
-    """For every two sets of distinct hashes, whether they are similar enough."""
+def in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """For every two sets of distinct hashes, how many they share; 0 for a set with itself if it shares none."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count > 1
@@ -122,6 +133,12 @@ def similar(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), COUNTED_SHINGLES), dtype=np.float32)
         has[owner[first:last], column[first:last] - start] = 1
         common += has @ has.T
+    return common
+
+
+def similar(sets: list[np.ndarray]) -> np.ndarray:
+    """For every two sets of distinct hashes, whether they are similar enough."""
+    common = in_common(sets)
     sizes = np.array([len(s) for s in sets])
     return 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common)
 
@@ -143,15 +160,22 @@ def _regions(orders: np.ndarray, begin: int, end: int, depth: int) -> Iterator[t
                 yield start, min(start + REGION, last)
 
 
-def _bundles(texts: DataFrame) -> DataFrame:
-    """``bundle, key``: texts to be compared with each other; equal bundles of several trees count once."""
-    schema = pa.schema([("bundle", pa.binary()), ("key", pa.binary())])
+def _trees(texts: DataFrame) -> DataFrame:
+    """``key, slots, tree, order``: every text once for each tree, with the slots that the tree sorts by."""
 
     def order_of(tree: int) -> Column:
         start = tree * (SLOTS // TREES)
         places = [(start + i) % SLOTS for i in range(TREE_SLOTS)]
         return F.struct(F.lit(tree).alias("tree"), F.concat(*(F.substring("slots", 2 * p + 1, 2) for p in places)).alias("order"))
 
+    trees = texts.select("key", "slots", F.explode(F.array(*(order_of(t) for t in range(TREES)))).alias("_o"))
+    return trees.select("key", "slots", "_o.tree", "_o.order")
+
+
+def _bundles(texts: DataFrame) -> DataFrame:
+    """``bundle, key``: texts to be compared with each other; equal bundles of several trees count once."""
+    schema = pa.schema([("bundle", pa.binary()), ("key", pa.binary())])
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))  # one range of one sorted order: much the same size in every task
         if not len(table):
@@ -168,9 +192,8 @@ def _bundles(texts: DataFrame) -> DataFrame:
                     members = sorted(keys[first + i] for i, _ in tree)
                     yield arrow_batch(schema, [[md5(b"".join(members)).digest()] * len(members), members])
 
-    trees = texts.select("key", "slots", F.explode(F.array(*(order_of(t) for t in range(TREES)))).alias("_o"))
     return (
-        trees.select("key", "slots", "_o.tree", "_o.order")
+        _trees(texts)
         .repartitionByRange("tree", "order", "key")
         .sortWithinPartitions("tree", "order", "key")
         .mapInArrow(task, "bundle binary, key binary")
@@ -178,17 +201,28 @@ def _bundles(texts: DataFrame) -> DataFrame:
     )
 
 
-def _links(bundles: DataFrame, docs: DataFrame) -> DataFrame:
-    """``a, b``: keys of similar texts, enough of them to connect all similar texts of a bundle."""
-    sets_schema = pa.schema([("key", pa.binary()), ("shingles", pa.binary())])
-    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key, shingles``: the full shingle set of every text whose key is in ``wanted``."""
+    schema = pa.schema([("key", pa.binary()), ("shingles", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes()
         for batch in batches:
             out = [(key, shingles(text, hashes).tobytes()) for key, text in rows(batch, "key", "text")]
             if out:
-                yield arrow_batch(sets_schema, list(zip(*out, strict=True)))
+                yield arrow_batch(schema, list(zip(*out, strict=True)))
+
+    return (
+        docs.select(text_key().alias("key"), "text")
+        .join(broadcast_if_small(wanted, MAX_BROADCAST_KEYS), "key", "left_semi")
+        .dropDuplicates(["key"])
+        .mapInArrow(read, "key binary, shingles binary")
+    )
+
+
+def _links(bundles: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: keys of similar texts, enough of them to connect all similar texts of a bundle."""
+    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (row for batch in batches for row in rows(batch, "bundle", "key", "shingles"))
@@ -199,17 +233,121 @@ def _links(bundles: DataFrame, docs: DataFrame) -> DataFrame:
             if links:
                 yield arrow_batch(schema, list(zip(*links, strict=True)))
 
-    wanted = bundles.select("key").distinct()
-    sets = (
-        docs.select(text_key().alias("key"), "text")
-        .join(broadcast_if_small(wanted, MAX_BROADCAST_KEYS), "key", "left_semi")
-        .dropDuplicates(["key"])
-        .mapInArrow(read, "key binary, shingles binary")
-    )
     together = bundles.join(sets, "key").select("bundle", "key", "shingles")
     return together.repartition("bundle").sortWithinPartitions("bundle").mapInArrow(compare, "a binary, b binary")
 
 
+def _crowds(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``key, crowd, root``: texts of crowded regions that are not all linked yet; regions with common texts are one crowd."""
+    trees = _trees(texts).select("key", "tree", F.substring("order", 1, 2 * MIN_PREFIX).alias("prefix"))
+    crowded = trees.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first")).where(F.col("n") > REGION)
+    crowded = stage(crowded.drop("n"), "crowded-regions")
+    links = trees.join(broadcast_if_small(crowded, MAX_BROADCAST_KEYS), ["tree", "prefix"]).select("first", "key")
+    crowds = connected_components(links).select(F.col("node").alias("key"), F.col("root").alias("crowd"))
+    members = stage(crowds.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "crowds")
+    parted = members.groupBy("crowd").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+    return members.join(broadcast_if_small(parted.select("crowd"), MAX_BROADCAST_KEYS), "crowd", "left_semi").select("key", "crowd", "root")
+
+
+def _split_sets(sets: DataFrame) -> DataFrame:
+    """``key, rare, frequent``: the shingles of each set, ascending, by how many of the sets hold them."""
+
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                found = [np.frombuffer(s, np.int64) for s in part.column("shingles").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
+
+    held = sets.mapInArrow(numbers, "key binary, shingles array<long>").select("key", F.explode("shingles").alias("shingle"))
+    frequent = held.groupBy("shingle").count().where(F.col("count") > RARE_TEXTS).select("shingle", F.lit(True).alias("is_frequent"))
+    frequent = stage(frequent, "frequent-shingles")
+    return (
+        held.join(broadcast_if_small(frequent, MAX_BROADCAST_KEYS), "shingle", "left")
+        .groupBy("key")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("is_frequent").isNull(), F.col("shingle")))).alias("rare"),
+            F.sort_array(F.collect_list(F.when(F.col("is_frequent"), F.col("shingle")))).alias("frequent"),
+        )
+    )
+
+
+def _rare_bundles(split: DataFrame) -> DataFrame:
+    """``bundle, key``: texts that hold the same rare shingle and are not all linked yet.
+
+    With all shingles in one order, rare ones first, the first one that two similar
+    texts share is among the first quarter of each.
+    """
+    size = F.size("rare") + F.size("frequent")
+    first = F.slice("rare", 1, (size - F.ceil(size * MIN_PERCENT / 100) + 1).cast("int"))
+    lists = (
+        split.select("key", "root", F.explode(first).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"), F.min("root").alias("a"), F.max("root").alias("b"))
+        .where("a != b")
+    )
+    keys = lists.select("keys").distinct()
+    return keys.select(F.unhex(F.md5(F.array_join(F.transform("keys", F.hex), "").cast("binary"))).alias("bundle"), F.explode("keys").alias("key"))
+
+
+def room(sets: list[np.ndarray], others: np.ndarray) -> np.ndarray:
+    """How many other shingles a text with set i may hold to be similar to one with set j and ``others[j]`` more, none shared."""
+    common = in_common(sets).astype(np.int64)
+    sizes = np.array([len(s) for s in sets])
+    np.fill_diagonal(common, sizes)
+    return 100 * common // MIN_PERCENT - (sizes[:, None] + sizes - common) - others
+
+
+def _frequent_links(split: DataFrame) -> DataFrame:
+    """``a, b``: links that connect all similar texts of a crowd that share frequent shingles only.
+
+    Of the texts with one set of frequent shingles, the one with the fewest others
+    stands for all: whatever is similar to any of them is similar to it.  Each
+    of the rest is linked to the text that leaves it the most room.
+    """
+    schema = pa.schema([("set", pa.binary()), ("a", pa.binary()), ("b", pa.binary()), ("room", pa.int64())])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (row for batch in batches for row in rows(batch, "crowd", "x", "y", "set", "key", "others", "shingles"))
+        for _, block in groupby(members, key=lambda row: row[:3]):
+            *_, names, keys, others, sets = zip(*block, strict=True)
+            others = np.array(others)
+            left = room([np.array(s, np.int64) for s in sets], others)
+            best = left.argmax(axis=1)
+            out = [(names[i], None, keys[j], int(left[i, j])) for i, j in enumerate(best.tolist())]
+            out += [(None, keys[i], keys[j], None) for tree in groups(left >= others[:, None]) for i, j in tree[1:]]
+            yield arrow_batch(schema, list(zip(*out, strict=True)))
+
+    mostly = split.where(100 * F.size("frequent") >= MIN_PERCENT * (F.size("rare") + F.size("frequent")))
+    name = F.unhex(F.md5(F.concat_ws(",", F.hex("crowd"), F.col("frequent").cast("array<string>")).cast("binary")))
+    mostly = stage(mostly.select("key", "crowd", F.size("rare").alias("others"), "frequent", name.alias("set")), "frequent-sets")
+    least = mostly.groupBy("set").agg(F.min(F.struct("others", "key")).alias("_l"))
+    sets = least.select("set", "_l.key", "_l.others").join(mostly.select("key", "crowd", F.col("frequent").alias("shingles")), "key")
+    sets = stage(sets, "distinct-sets")
+    blocks = sets.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("n"))
+    dealt = (
+        sets.join(broadcast_if_small(blocks, MAX_BROADCAST_KEYS), "crowd")
+        .withColumn("_own", F.pmod(F.xxhash64("set"), F.col("n")).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        .select("crowd", F.least("_own", "_other").alias("x"), F.greatest("_own", "_other").alias("y"), "set", "key", "others", "shingles")
+    )
+    found = dealt.repartition("crowd", "x", "y").sortWithinPartitions("crowd", "x", "y")
+    found = stage(found.mapInArrow(compare, "set binary, a binary, b binary, room long"), "frequent-links")
+    widest = found.where("set is not null").groupBy("set").agg(F.max(F.struct("room", "b")).alias("_w"))
+    rest = mostly.select("set", "key", "others").join(widest, "set").where(F.col("others") <= F.col("_w.room"))
+    return found.where("set is null").select("a", "b").unionByName(rest.select(F.col("key").alias("a"), F.col("_w.b").alias("b")))
+
+
+def _crowd_links(texts: DataFrame, docs: DataFrame, roots: DataFrame) -> DataFrame | None:
+    """``a, b``: links that connect all similar texts of crowded regions beyond ``roots``; None if there is nothing to compare."""
+    crowds = stage(_crowds(texts, roots), "parted-crowds")
+    if crowds.isEmpty():
+        return None
+    sets = stage(_sets(docs, crowds.select("key")), "crowd-sets")
+    split = stage(_split_sets(sets).join(crowds, "key"), "split-sets")
+    return _links(stage(_rare_bundles(split), "rare-bundles"), sets).unionByName(_frequent_links(split))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -223,7 +361,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     read = stage(_signatures(docs), "signatures")
     texts = read.where("n_shingles > 0").select("key", "slots").dropDuplicates(["key"])
     bundles = stage(_bundles(texts), "bundles")
-    roots = connected_components(_links(bundles, docs)).withColumnRenamed("node", "key")
+    links = stage(_links(bundles, _sets(docs, bundles.select("key").distinct())), "links")
+    roots = connected_components(links).withColumnRenamed("node", "key")
+    more = _crowd_links(texts, docs, roots)
+    if more is not None:
+        roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "key")
     members = read.select("doc_id", "key", "n_shingles").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("_first"))
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("_first"))

@@ -151,6 +151,33 @@ def test_near_copies(docs, none):
     assert near_copies.near_copies(none).count() == 0
 
 
+def test_near_copies_among_texts_with_a_common_template(spark):
+    # Invented words: a long template, in some texts cut short, and an ending that some neighbours share in part.
+    rng = np.random.default_rng(11)
+
+    def words(n: int) -> list[str]:
+        return [f"w{x}" for x in rng.integers(0, 10**7, n)]
+
+    template, texts = words(89), []
+    for i in range(0, 2400, 2):
+        own = words(15)
+        first = template[: 89 - i % 3]
+        texts += [first + own, first + own[:3] + words(12)]
+    texts += [template + words(n) for n in (5, 9, 13, 14)] + [template[4:] + words(n) for n in (2, 14)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+    sets = [{" ".join(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    places = {shingle: i for i, shingle in enumerate(sorted(set().union(*sets)))}
+    has = np.zeros((len(sets), len(places)), dtype=np.float32)
+    for i, found_in in enumerate(sets):
+        has[i, [places[shingle] for shingle in found_in]] = 1
+    common, sizes = has @ has.T, has.sum(axis=1)
+    near = 4 * common >= 3 * (sizes[:, None] + sizes - common)
+    expected = {i: tree[0][0] for tree in near_copies.groups(near) for i, _ in tree}
+    assert found == expected
+
+
 def test_contamination(spark, docs, none):
     items = [(7, " ".join(BASE.split()[20:40])), (8, "two"), (9, None), (10, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
