@@ -5,8 +5,9 @@ their element, role, class or id, and where a page marks its article, only that
 counts.  What a host repeats on its pages decides the rest.  The words of a
 host's pages are joined to one stream, and a suffix array over it, built by
 prefix doubling, finds long runs of words that many of the pages share.  Such runs
-are cut, and the runs that are the page's own stay.  In a marked article, only
-whole blocks that most pages of the host show are cut.
+are cut, and the runs that are the page's own stay.  Pages with the same words
+count as one, so copies of a page do not make its article furniture.  A marked
+article is never cut for being repeated.
 
 A large host is divided into groups of pages by a hash; furniture shows in each.
 """
@@ -33,7 +34,6 @@ GROUP_PAGES = 256
 RUN_WORDS = 8
 # A run is furniture from so many pages and such a share of the group's pages on; in a marked article, from more.
 MIN_PAGES, MIN_SHARE = 3, 0.2
-MARKED_PAGES, MARKED_SHARE = 8, 0.6
 MAX_BROADCAST_HOSTS = 500_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -154,24 +154,19 @@ def shared_runs(pages: list[list[str]], run: int) -> tuple[np.ndarray, np.ndarra
     return widest, page_of
 
 
-def own_text(pages: list[tuple[list[list[str]], bool]]) -> list[str]:
-    """The text of each page of a group without what the group's pages share."""
-    widest, page_of = shared_runs([[w for block in found for w in block] for found, _ in pages], RUN_WORDS)
-    least = max(MIN_PAGES, MIN_SHARE * len(pages))
-    least_marked = max(MARKED_PAGES, MARKED_SHARE * len(pages))
-    texts, at = [], 0
-    for found, marked in pages:
-        kept: list[str] = []
-        for block in found:
-            counts = widest[at : at + len(block)]
-            at += len(block)
-            if not marked:
-                kept.extend(w for w, n in zip(block, counts.tolist(), strict=True) if n < least)
-            elif counts.min() < least_marked:
-                kept.extend(block)
-        at += 1
-        texts.append(" ".join(kept))
-    return texts
+def own_text(pages: list[tuple[str, bool]]) -> list[str]:
+    """The text of each page of a group: all of a marked article, else what the group's pages do not share."""
+    if all(marked for _, marked in pages):
+        return [text for text, _ in pages]
+    different = [text.split(" ") for text in dict.fromkeys(text for text, _ in pages)]
+    widest, _ = shared_runs(different, RUN_WORDS)
+    least = max(MIN_PAGES, MIN_SHARE * len(different))
+    own, at = {}, 0
+    for words in different:
+        counts = widest[at : at + len(words)].tolist()
+        own[" ".join(words)] = " ".join(w for w, n in zip(words, counts, strict=True) if n < least)
+        at += len(words) + 1
+    return [text if marked else own[text] for text, marked in pages]
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -181,7 +176,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     Repeated rows are pages of their own.  Other columns are not read.
     """
     parsed_schema = pa.schema(
-        [("page_id", pa.int64()), ("url", pa.string()), ("group", pa.int64()), ("blocks", pa.list_(pa.string())), ("marked", pa.bool_())]
+        [("page_id", pa.int64()), ("url", pa.string()), ("group", pa.int64()), ("text", pa.string()), ("marked", pa.bool_())]
     )
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
@@ -190,16 +185,15 @@ def main_text(pages: DataFrame) -> DataFrame:
             out = []
             for page_id, url, group, html in rows(batch, "page_id", "url", "group", "html"):
                 found, marked = blocks(html)
-                out.append((page_id, url, group, [" ".join(b) for b in found], marked))
+                out.append((page_id, url, group, " ".join(w for b in found for w in b), marked))
             if out:
                 yield arrow_batch(parsed_schema, list(zip(*out, strict=True)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed = (row for batch in batches for row in rows(batch, "group", "page_id", "url", "blocks", "marked"))
+        parsed = (row for batch in batches for row in rows(batch, "group", "page_id", "url", "text", "marked"))
         for _, group in groupby(parsed, key=lambda row: row[0]):
-            _, ids, urls, found, marked = zip(*group, strict=True)
-            texts = own_text([([b.split(" ") for b in f], m) for f, m in zip(found, marked, strict=True)])
-            yield arrow_batch(schema, [ids, urls, texts])
+            _, ids, urls, texts, marked = zip(*group, strict=True)
+            yield arrow_batch(schema, [ids, urls, own_text(list(zip(texts, marked, strict=True)))])
 
     keyed = pages.select(F.col("page_id").cast("long"), "url", "html", url_host(F.col("url")).alias("host"))
     hosts = pages.groupBy(url_host(F.col("url")).alias("host")).agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("n"))
@@ -208,7 +202,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         "page_id", "url", "html", F.xxhash64("host", part).alias("group")
     )
     return (
-        grouped.mapInArrow(parse, "page_id long, url string, group long, blocks array<string>, marked boolean")
+        grouped.mapInArrow(parse, "page_id long, url string, group long, text string, marked boolean")
         .repartition("group")
         .sortWithinPartitions("group", "page_id", "url")
         .mapInArrow(compare, "page_id long, url string, text string")

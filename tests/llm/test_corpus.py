@@ -250,3 +250,16 @@ def test_main_text(spark):
     found = {r.page_id: r.text for r in pages.main_text(docs).collect()}
     assert found[9] == "Title A bold word Next" and found[10] == ""
     assert all(found[i].endswith("end & stop") and "terms" not in found[i] and "menu" not in found[i] for i in range(6))
+
+
+def test_copies_of_a_page_keep_their_article(spark):
+    # Made-up hosts: three copies of a page among six, and ten pages that show the same marked article.
+    article = " ".join(WORDS[:30])
+    notice = "<div>Please accept all of our terms and conditions before you read on.</div>"
+    others = [(i, f"http://a.org/{i}", f"{notice}<p>{' '.join(f'{w}{i}' for w in WORDS[:20])}</p>") for i in range(5)]
+    copies = [(i, f"http://a.org/{i}", f"{notice}<p>{article}</p>") for i in range(5, 8)]
+    marked = [(i, f"http://b.org/{i}", f"<article><p>{article}</p></article>{i}") for i in range(10, 20)]
+    docs = spark.createDataFrame([*others, *copies, *marked], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.main_text(docs).collect()}
+    assert all(found[i] == article for i in [5, 6, 7, *range(10, 20)])
+    assert not any("terms" in text for text in found.values())
