@@ -32,7 +32,7 @@ from .urls import url_host
 GROUP_PAGES = 256
 # Words in a row that count as a long run.
 RUN_WORDS = 8
-# A run is furniture from so many pages and such a share of the group's pages on; in a marked article, from more.
+# A run is furniture from so many different pages and such a share of the group's different pages on.
 MIN_PAGES, MIN_SHARE = 3, 0.2
 MAX_BROADCAST_HOSTS = 500_000
 
@@ -43,15 +43,19 @@ BLOCKS = set(
     "h4 h5 h6 header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 FURNITURE = set("nav footer aside form menu dialog button select head object canvas".split())
-# Words in class, id and role attributes that mark furniture.
+# Names in class, id and role attributes that mark furniture.  Only whole names count: "has-sidebar" is no sidebar.
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer contentinfo complementary cookie cookies consent notice notices popup modal overlay "
     "newsletter subscribe signup login search social share sharing related recommended comment comments disqus respond "
-    "pagination pager toolbar widget copyright skip".split()
+    "pagination pager toolbar widget copyright skip "
+    "site-footer page-footer main-footer global-footer site-nav site-navigation main-nav main-navigation main-menu nav-menu nav-bar "
+    "side-bar cookie-banner cookie-notice cookie-consent cookie-bar ad-container ad-banner ad-slot social-share social-links "
+    "share-buttons share-links related-posts related-articles related-links comment-list comments-area comment-form comment-respond "
+    "newsletter-signup search-form login-form skip-link".split()
 )
 # These are furniture of the page, but title and summary of an article.
-HEADERS = {"header", "masthead"}
+HEADERS = {"header", "masthead", "site-header", "page-header"}
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^>])*+)(?:>|\Z)""", re.DOTALL
@@ -65,32 +69,35 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    marks = {w for m in _MARKS.findall(attributes) for w in re.split(r"[^a-z0-9]+", m.lower())}
+    marks = {w for m in _MARKS.findall(attributes) for w in m.lower().strip("\"'").replace("_", "-").split()}
     return bool(marks & FURNITURE_WORDS or (marks & HEADERS and not in_article) or _HIDDEN.search(attributes))
 
 
 def blocks(html: str | None) -> tuple[list[list[str]], bool]:
     """Words of each text block that markup does not rule out, and whether the page marks its article.
 
-    Of a page with a marked article, only the article's blocks are returned.
+    Of a page with a marked article, only the article's blocks are returned.  A
+    ``main`` element counts wherever it stands.  An ``article`` inside furniture
+    counts if there is no other and it is longer than all text outside.
     """
     html = html or ""
-    found: list[tuple[list[str], bool]] = []
+    found: list[tuple[list[str], bool, int]] = []
     text: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, whether it is furniture, whether it is in an article
+    # Element, whether it is furniture, whether it is in an article, and where that began if furniture surrounds it.
+    stack: list[tuple[str, bool, bool, int]] = []
     furniture = in_article = False
-    at = 0
+    at = enclosed = 0
 
     def close_block() -> None:
         words = unescape("".join(text)).split()
         if words:
-            found.append((words, in_article))
+            found.append((words, in_article, enclosed))
         text.clear()
 
     def pop(depth: int) -> None:
-        nonlocal furniture, in_article
+        nonlocal furniture, in_article, enclosed
         del stack[depth:]
-        furniture, in_article = stack[-1][1:] if stack else (False, False)
+        furniture, in_article, enclosed = stack[-1][1:] if stack else (False, False, 0)
 
     while tag := _TAG.search(html, at):
         if not furniture:
@@ -118,14 +125,23 @@ def blocks(html: str | None) -> tuple[list[list[str]], bool]:
             here = furniture or _is_furniture(name, attributes, in_article)
             # Inline elements matter only if they are furniture themselves.
             if name in BLOCKS or here != furniture:
-                in_article = in_article or name in ("article", "main")
+                if here and name == "main":
+                    here, enclosed = False, 0
+                elif here and name == "article" and not in_article:
+                    here, enclosed = False, at
+                in_article = in_article or (name in ("article", "main") and not here)
                 furniture = here
-                stack.append((name, furniture, in_article))
+                stack.append((name, furniture, in_article, enclosed))
     if not furniture:
         text.append(html[at:])
     close_block()
-    marked = any(inside for _, inside in found)
-    return [words for words, inside in found if inside or not marked], marked
+    lengths: dict[int, int] = {0: 0}
+    for words, _, start in found:
+        lengths[start] = lengths.get(start, 0) + len(words)
+    marked = any(inside and not start for _, inside, start in found)
+    chosen = 0 if marked else max(lengths, key=lengths.__getitem__)
+    marked = marked or chosen > 0
+    return [words for words, inside, start in found if start == chosen and (inside or not marked)], marked
 
 
 def shared_runs(pages: list[list[str]], run: int) -> tuple[np.ndarray, np.ndarray]:

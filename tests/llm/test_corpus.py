@@ -263,3 +263,19 @@ def test_copies_of_a_page_keep_their_article(spark):
     found = {r.page_id: r.text for r in pages.main_text(docs).collect()}
     assert all(found[i] == article for i in [5, 6, 7, *range(10, 20)])
     assert not any("terms" in text for text in found.values())
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class='content-sidebar-wrap'><main>The story</main></div>", "The story"),
+        ("<div class='has-sidebar'><article>The story</article><div class='sidebar'>More</div></div>", "The story"),
+        ("<div class='has-sidebar'><p>The story</p></div>", "The story"),
+        ("<form id=page><nav>Menu</nav><article>The story<aside>More</aside></article></form>Bye", "The story"),
+        ("<div class=sidebar><main>The story</main></div><p>A long line of other words", "The story"),
+        ("<p>The long story itself</p><div id='comments'><article>Nice!</article></div>", "The long story itself"),
+        ("<article>The story</article><aside><article>Another story to read</article></aside>", "The story"),
+    ],
+)
+def test_article_inside_page_layout(html, text):
+    assert " ".join(w for block in pages.blocks(html)[0] for w in block) == text
