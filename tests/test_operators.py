@@ -150,3 +150,10 @@ def test_minhash_pairs_are_exact_and_recall_true_pairs(spark):
             true[(min(a, b), max(a, b))] = j
     assert all(abs(true[p] - j) < 1e-12 for p, j in got.items())
     assert len(got) >= 0.9 * len(true)
+
+
+def test_jaccard_pairs_rarely_miss_a_pair_at_the_threshold(spark):
+    # 2,000 pairs of sets that share 8 of 10 tokens.
+    sets = [(2 * i + side, [f"{i}-{t}" for t in range(8)] + [f"{i}-own-{side}"]) for i in range(2000) for side in (0, 1)]
+    found = jaccard_pairs(spark.createDataFrame(sets, "id long, toks array<string>"), "id", "toks", 0.8).count()
+    assert 1996 <= found <= 2000
