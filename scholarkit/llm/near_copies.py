@@ -49,7 +49,7 @@ RARE_TEXTS = 100
 # Sets of frequent shingles that are compared with as many others at a time.
 BLOCK_SETS = 1000
 # Slots out of SLOTS in which members of a bundle agree at least; 48 are expected at 75 percent, with a deviation of 3.5.
-BUNDLE_SLOTS = 35
+BUNDLE_SLOTS = 30
 # Shingles counted at a time when a bundle's sets are compared.
 COUNTED_SHINGLES = 4096
 # Text keys, regions or shingles sent to every executor (16 bytes each at most); beyond this they are joined by shuffle.

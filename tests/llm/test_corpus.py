@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 from hashlib import sha256
+from math import comb
 
 import numpy as np
 import pytest
@@ -178,6 +179,12 @@ def test_near_copies_among_texts_with_a_common_template(spark):
     assert found == expected
 
 
+def test_signatures_rarely_hide_a_near_copy():
+    # Agreeing slots of a pair at the limit are binomial.
+    n, p = near_copies.SLOTS, near_copies.MIN_PERCENT / 100
+    assert sum(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(near_copies.BUNDLE_SLOTS)) < 1e-6
+
+
 def test_contamination(spark, docs, none):
     items = [(7, " ".join(BASE.split()[20:40])), (8, "two"), (9, None), (10, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
