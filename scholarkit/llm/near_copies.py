@@ -353,10 +353,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     One row per row of ``docs``: ``doc_id``, ``key`` (of its text), ``n_shingles``,
     ``component_id`` (the smallest doc_id of all documents linked to it, directly
-    or through others) and ``kept`` (whether that is its own).  Words are parted
+    or through others) and ``kept`` (whether it stays for the group: the text with the
+    smallest doc_id, then the smallest key).  Words are parted
     by ASCII white space, with A-Z in lower case.  A text of fewer than five words
     is one shingle.  Null and blank texts have none and are linked with nothing,
-    equal texts always are.  Rows that repeat a kept doc_id are all kept.
+    equal texts always are.  Rows that repeat both doc_id and text of a kept one are all kept.
     """
     read = stage(_signatures(docs), "signatures")
     texts = read.where("n_shingles > 0").select("key", "slots").dropDuplicates(["key"])
@@ -367,10 +368,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     if more is not None:
         roots = connected_components(links.unionByName(more)).withColumnRenamed("node", "key")
     members = read.select("doc_id", "key", "n_shingles").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    smallest = members.groupBy("root").agg(F.min("doc_id").alias("_first"))
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("_first"))
+    smallest = members.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("_first"))
+    blank = F.col("n_shingles") == 0
+    component = F.when(blank, F.col("doc_id")).otherwise(F.col("_first.doc_id"))
+    kept = blank | (F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("key") == F.col("_first.key")))
     return members.join(smallest, "root").select(
-        "doc_id", "key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "key", "n_shingles", component.alias("component_id"), kept.alias("kept")
     )
 
 

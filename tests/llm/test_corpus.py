@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scholarkit.llm import (
     contamination,
     exact_copies,
@@ -179,6 +180,12 @@ def test_near_copies_among_texts_with_a_common_template(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_near_copy_stays_if_ids_are_equal(spark, doc_id):
+    docs = spark.createDataFrame([(doc_id, f"{BASE} {end}") for end in ("one", "two", "three")], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 1
+
+
 def test_signatures_rarely_hide_a_near_copy():
     # Agreeing slots of a pair at the limit are binomial.
     n, p = near_copies.SLOTS, near_copies.MIN_PERCENT / 100
