@@ -19,8 +19,8 @@ from .quality import profile_table
 
 # Delivered tables of each entity group, in load order.
 TABLE_GROUPS = {
-    "authors": ("authors",),
-    "concepts": ("concepts", "concepts_ancestors"),
+    "authors": ("authors", "authors_counts_by_year"),
+    "concepts": ("concepts", "concepts_ancestors", "concepts_ids"),
     "institutions": ("institutions",),
     "works": (
         "works",
@@ -30,6 +30,8 @@ TABLE_GROUPS = {
         "works_authorships",
         "works_mesh",
         "works_host_venues",
+        "works_open_access",
+        "works_related_works",
     ),
     "venues": ("venues",),
 }

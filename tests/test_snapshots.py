@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -114,3 +116,10 @@ def test_initials_do_not_tie_two_people_together(spark):
 def test_command_line_refuses_folders_a_job_does_not_take():
     with pytest.raises(SystemExit):
         cli.main(["work_citations", "in", "result", "--target", "x"])
+
+
+def test_load_checks_cover_every_delivered_table(spark, small_root):
+    groups = {"authors": loading.scan_author_tables, "concepts": loading.scan_concept_tables, "works": loading.scan_work_tables}
+    for prefix, scan in groups.items():
+        delivered = {f.removesuffix(".parquet") for f in os.listdir(small_root) if f.startswith(prefix)}
+        assert {r.table_name for r in scan(spark, small_root).select("table_name").distinct().collect()} == delivered
