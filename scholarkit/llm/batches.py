@@ -12,6 +12,8 @@ SLICE_ROWS = 256
 
 def rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     """Python tuples of the named columns, converted a few hundred rows at a time."""
+    # Workers live on between tasks; what earlier batches took goes back to the system.
+    pa.default_memory_pool().release_unused()
     for start in range(0, batch.num_rows, SLICE_ROWS):
         part = batch.slice(start, SLICE_ROWS)
         yield from zip(*(part.column(c).to_pylist() for c in columns), strict=True)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words a worker remembers; about 200 bytes each.  The table starts anew when full.
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 # Closing marks split off a word before it is looked up, so "end." shares the entry of "end".
 _CLOSING = ".,;:!?#$%&*()[]{}<>=+-/\\|~^_\""
 # Letters up to this one (Latin) are put into the model's alphabet here.
