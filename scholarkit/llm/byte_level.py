@@ -14,6 +14,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from .workers import kept
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Words a worker remembers; about 200 bytes each.  The table starts anew when full.
 MAX_WORDS = 500_000
@@ -82,13 +84,6 @@ class ByteLevelEncoder:
         return ids
 
 
-_encoders: dict[int, ByteLevelEncoder] = {}
-
-
 def byte_level_encoder(content: str) -> ByteLevelEncoder:
     """This worker's encoder for a tokenizer, kept between tasks."""
-    key = hash(content)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = ByteLevelEncoder(content)
-    return _encoders[key]
+    return kept(("byte-level words", hash(content)), lambda: ByteLevelEncoder(content))

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from ..runtime import stage
 from .batches import arrow_batch, rows
+from .workers import kept
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 8
 # Slots of the table that tells which fingerprints the benchmark may hold: 16 MB on every executor, whatever its size.
 FILTER_SLOTS = 1 << 24
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 300_000
 
 # ASCII letters in lower case, digits and all bytes of other characters stay; the rest parts words.
 _WORD_BYTES = bytes(
@@ -80,7 +81,7 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     schema = pa.schema([("window", pa.string()), ("item_id", pa.string()), ("length", pa.int32()), ("slots", pa.list_(pa.int64()))])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
+        hashes = kept("hashes", Hashes)
         for batch in batches:
             for item_id, text in rows(batch, "item_id", "text"):
                 words = words_of(text)
@@ -135,7 +136,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("text_md5", pa.string()), ("n_words", pa.int64()), ("windows", pa.list_(window))])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
+        hashes = kept("hashes", Hashes)
         for batch in batches:
             out = []
             for doc_id, md5, text in rows(batch, "doc_id", "text_md5", "text"):

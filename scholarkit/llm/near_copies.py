@@ -34,6 +34,7 @@ from ..operators.graph import connected_components
 from ..runtime import broadcast_if_small, stage
 from .batches import SLICE_ROWS, arrow_batch, rows
 from .contamination import Hashes, runs
+from .workers import kept
 
 SHINGLE_WORDS = 5
 # Links have 100 * intersection >= MIN_PERCENT * union.
@@ -83,7 +84,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("key", pa.binary()), ("n_shingles", pa.int64()), ("slots", pa.binary())])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
+        hashes = kept("hashes", Hashes)
         for batch in batches:
             out = []
             for doc_id, key, text in rows(batch, "doc_id", "key", "text"):
@@ -206,7 +207,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     schema = pa.schema([("key", pa.binary()), ("shingles", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
+        hashes = kept("hashes", Hashes)
         for batch in batches:
             out = [(key, shingles(text, hashes).tobytes()) for key, text in rows(batch, "key", "text")]
             if out:

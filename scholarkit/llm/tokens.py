@@ -14,6 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from .workers import kept
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words a worker remembers; about 200 bytes each.  The table starts anew when full.
 MAX_WORDS = 300_000
@@ -95,13 +97,6 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-_encoders: dict[int, Encoder] = {}
-
-
 def encoder(content: str) -> Encoder:
     """This worker's encoder for a tokenizer, kept between tasks."""
-    key = hash(content)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(content)
-    return _encoders[key]
+    return kept(("words", hash(content)), lambda: Encoder(content))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import arrow_batch, rows
+from .workers import kept
 
 # Labelled documents that a model is fitted on at most; they are chosen by a hash of the id.
 TRAINING_DOCS = 10_000
@@ -29,7 +30,7 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 1.0
 # How much more a toxic example counts than another one, as there are far fewer of them.
 TOXIC_WEIGHT = 5.0
 # Word hashes that a worker remembers.
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 300_000
 
 _WORD = re.compile(r"\w+")
 _PAIR, _SKIP = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
@@ -122,7 +123,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = Features()
+        hashed = kept("features", Features)
         for batch in batches:
             out = [(i, t, np.unique(hashed.of(x)).tobytes()) for i, t, x in rows(batch, "doc_id", "_toxic", "text")]
             yield arrow_batch(hashes, list(zip(*out, strict=True)) or [[], [], []])
@@ -162,7 +163,7 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     @F.pandas_udf("double")
     def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         names, weights, maybe = shared.value
-        hashed = Features()
+        hashed = kept("features", Features)
 
         def total(text: str | None) -> float:
             found = hashed.of(text)
