@@ -25,11 +25,24 @@ PROFILE_SIZE = 400
 MAX_COUNTED_WORDS = 200_000
 # Distinct words whose n-grams a worker remembers while it labels documents.
 MAX_KNOWN_WORDS = 300_000
+# Letters in a row from which on a text's n-grams are counted without remembering its words,
+# as in scripts that put no space between words.
+LONG_WORD = 50
+# Characters a task counts before it passes their n-grams on.
+MAX_COUNTED_CHARS = 1 << 23
 UNDETERMINED = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str | None) -> Counter:
+    """How often each word occurs, in lower case; signs like fractions are no letters and make no word."""
+    found = Counter(_WORD.findall((text or "").lower()))
+    for word in [w for w in found if not w.isalpha() and not any(map(str.isalpha, w))]:
+        del found[word]
+    return found
+
+
 def ngrams(word: str) -> list[str]:
     """The one- to three-character pieces of a word with a blank at either end, the lone blank left out."""
     padded = f" {word} "
@@ -53,12 +66,14 @@ def profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = {}
+        chars = 0
         for batch in batches:
             for lang, text in rows(batch, "lang", "text"):
-                words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
-                if len(words[lang]) > MAX_COUNTED_WORDS:
+                words.setdefault(lang, Counter()).update(words_of(text))
+                chars += len(text)
+                if len(words[lang]) > MAX_COUNTED_WORDS or chars > MAX_COUNTED_CHARS:
                     yield from counted(words)
-                    words = {}
+                    words, chars = {}, 0
         yield from counted(words)
 
     known = docs.select("lang", "text").where("lang is not null and text is not null")
@@ -90,9 +105,11 @@ class Labeller:
 
     def label(self, text: str | None) -> tuple[str, float]:
         """The language and a score in 0..1: how little of the greatest distance is used up."""
-        words = Counter(_WORD.findall((text or "").lower()))
+        words = words_of(text)
         if not words or not self.langs:
             return UNDETERMINED, 0.0
+        if max(map(len, words)) > LONG_WORD:
+            return self._label_directly(words)
         if len(self.words) > MAX_KNOWN_WORDS:
             self.words, self.grams, self.names = {}, {}, []
             self.ranks, self.ties = np.zeros((len(self.langs), 0), dtype=np.int64), np.zeros(0, dtype=np.int64)
@@ -113,6 +130,17 @@ class Labeller:
         best = int(distances.argmin())
         return self.langs[best], float(1 - distances[best] / (self.size * len(top)))
 
+    def _label_directly(self, words: Counter) -> tuple[str, float]:
+        """What :meth:`label` returns, without adding anything to the tables."""
+        counts: Counter = Counter()
+        for word, n in words.items():
+            for gram in ngrams(word):
+                counts[gram] += n
+        top = sorted(counts, key=lambda g: (-counts[g], crc32(g.encode())))[: self.size]
+        distances = [sum(abs(places[g] - i) if g in places else self.size for i, g in enumerate(top)) for places in self.places]
+        best = distances.index(min(distances))
+        return self.langs[best], 1 - distances[best] / (self.size * len(top))
+
 
 def label_languages(docs: DataFrame, learned: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, by profiles as :func:`profiles` returns them.

@@ -37,7 +37,9 @@ MIN_PAGES, MIN_SHARE = 3, 0.2
 MAX_BROADCAST_HOSTS = 500_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style template noscript iframe textarea title svg math".split())
+RAW = set("script style template noscript iframe textarea title svg annotation annotation-xml".split())
+# What may stand in the head of a page; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = set("base link meta noscript script style template title".split())
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
@@ -60,8 +62,8 @@ HEADERS = {"header", "masthead", "site-header", "page-header"}
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^>])*+)(?:>|\Z)""", re.DOTALL
 )
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -69,8 +71,10 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    marks = {w for m in _MARKS.findall(attributes) for w in m.lower().strip("\"'").replace("_", "-").split()}
-    return bool(marks & FURNITURE_WORDS or (marks & HEADERS and not in_article) or _HIDDEN.search(attributes))
+    named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    marks = set(" ".join(named.get(name, "") for name in ("class", "id", "role")).lower().replace("_", "-").split())
+    hidden = "hidden" in named or _NOT_SHOWN.search(named.get("style", ""))
+    return bool(marks & FURNITURE_WORDS or (marks & HEADERS and not in_article) or hidden)
 
 
 def blocks(html: str | None) -> tuple[list[list[str]], bool]:
@@ -107,6 +111,8 @@ def blocks(html: str | None) -> tuple[list[list[str]], bool]:
         if name is None:
             continue
         name = name.lower()
+        if stack and stack[-1][0] == "head" and not closing and name not in HEAD_PARTS:
+            pop(len(stack) - 1)
         if name in BLOCKS:
             close_block()
         elif name == "br":
@@ -116,6 +122,8 @@ def blocks(html: str | None) -> tuple[list[list[str]], bool]:
                 if stack[depth][0] == name:
                     pop(depth)
                     break
+        elif name == "svg" and attributes.endswith("/"):
+            continue
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)

@@ -293,3 +293,42 @@ def test_copies_of_a_page_keep_their_article(spark):
 )
 def test_article_inside_page_layout(html, text):
     assert " ".join(w for block in pages.blocks(html)[0] for w in block) == text
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<article><p>Start <svg class=i /> middle</p><p>end</p></article>", "Start middle end"),
+        ("<article>Logo <svg><text>no</text></svg> here</article>", "Logo here"),
+        ("<head><meta charset=utf-8><title>T</title><body><p>Plain story</p>", "Plain story"),
+        ("<head><meta charset=utf-8><p>No body tag</p>", "No body tag"),
+        ("<article>See <a title='a hidden gem'>this town</a> now</article>", "See this town now"),
+        ("<article>See <a title='class=ad' data-class=menu>it</a> <b hidden>not</b> <i style='display: none'>nor</i> now</article>", "See it now"),
+        ("<article>Formula <math><mi>x</mi></math> ok</article>", "Formula x ok"),
+    ],
+)
+def test_markup_of_ordinary_pages(html, text):
+    assert " ".join(w for block in pages.blocks(html)[0] for w in block) == text
+
+
+def test_shared_runs_equal_brute_force():
+    rng = np.random.default_rng(2)
+    for _ in range(60):
+        made = [rng.choice(list("abc"), rng.integers(0, 14)).tolist() for _ in range(4)]
+        widest, page_of = pages.shared_runs(made, 3)
+        at = 0
+        for page in made:
+            for i in range(len(page)):
+                runs = [page[s : s + 3] for s in range(max(0, i - 2), i + 1) if s + 3 <= len(page)]
+                holders = [sum(any(p[j : j + 3] == run for j in range(len(p) - 2)) for p in made) for run in runs]
+                assert widest[at + i] == max(holders, default=1)
+            at += len(page) + 1
+
+
+def test_languages_without_letters_or_spaces():
+    labeller = languages.Labeller({"a": languages.ngrams("the cat"), "z": languages.ngrams("漢字文章")}, size=20)
+    assert labeller.label("½ ² 12 _") == (languages.UNDETERMINED, 0.0)
+    assert labeller.label("漢字文章" * 300)[0] == "z" and not labeller.words
+    for text in ("the cat sat on the mat", "漢字", "cat 漢字 cat"):
+        lang, score = labeller.label(text)
+        assert labeller._label_directly(languages.words_of(text)) == (lang, pytest.approx(score))
