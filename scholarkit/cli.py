@@ -1,7 +1,6 @@
 """Command-line runner: ``python -m scholarkit <job> <snapshot-root> <output>``.
 
-Runs one job over a snapshot and writes its result as Parquet, replacing any
-earlier output at that path.  ``--list`` prints the job names.  Jobs that keep
+Runs one job over a snapshot and writes its result as Parquet to a new folder.  ``--list`` prints the job names.  Jobs that keep
 tables of their own between runs take their folder by ``--out`` or ``--target``.
 """
 
@@ -17,6 +16,7 @@ from .plans import (
     authors,
     citations,
     concepts,
+    disruption,
     exchange,
     explore,
     graphs,
@@ -27,7 +27,10 @@ from .plans import (
     models,
     monitoring,
     quality,
+    structure,
+    suggestions,
     texts,
+    trends,
     upserts,
     venues,
 )
@@ -36,7 +39,8 @@ from .streaming import jobs as streaming_jobs
 
 _MODULES = (
     explore, exchange, lists, loading, citations, authors, concepts, venues, mesh,
-    identifiers, quality, texts, approx, graphs, models, monitoring, upserts, columnar, snapshot, streaming_jobs,
+    identifiers, quality, texts, approx, graphs, models, monitoring,
+    disruption, structure, suggestions, trends, upserts, columnar, snapshot, streaming_jobs,
 )
 
 

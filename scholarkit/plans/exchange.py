@@ -1,8 +1,9 @@
 """Export and re-import jobs: CSV folders, tab-separated snapshot text and nested JSON records.
 
 Each job writes through Spark's distributed writer into a folder it owns under
-the shared work root (or a new folder that the caller names), then reads the
-folder back as a new relation.
+the shared work root (or a folder that the caller names), then reads it back as a
+new relation.  The two CSV exports may name the same folder again: the new output
+then takes the place of the earlier one (see :mod:`scholarkit.sources.editions`).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from ..sources.delimited import (
     write_csv_lossless,
     write_tsv,
 )
+from ..sources.editions import current, replace
 from ..sources.snapshot import Snapshot
 
 # Link tables of a work's nested record: one struct for the first two, an array of rows for the others.
@@ -33,8 +35,8 @@ def export_reload(spark: SparkSession, root: str, out: str | None = None, n: int
     A DOI is text whatever it looks like, so ``10.1000`` does not turn into a number."""
     out = out or scratch_path(spark, "id_doi")
     sample = Snapshot(spark, root)["works"].select("id", "doi").limit(n)
-    write_csv_lossless(sample, out)
-    back = read_csv_inferred(spark, out, text=("doi",))
+    replace(spark, out, lambda folder: write_csv_lossless(sample, folder))
+    back = read_csv_inferred(spark, current(spark, out), text=("doi",))
     return back.select(F.col("id").cast("bigint").alias("id"), F.col("doi").cast("string").alias("doi"))
 
 
@@ -42,8 +44,8 @@ def csv_lossless_roundtrip(spark: SparkSession, root: str, out: str | None = Non
     """Write all works' text columns as CSV and read them back with every value intact."""
     out = out or scratch_path(spark, "works_text")
     works = Snapshot(spark, root)["works"].select(*LOSSLESS_COLUMNS)
-    write_csv_lossless(works, out)
-    return read_csv_lossless(spark, out, works.schema)
+    replace(spark, out, lambda folder: write_csv_lossless(works, folder))
+    return read_csv_lossless(spark, current(spark, out), works.schema)
 
 
 def scan_typed_tsv(spark: SparkSession, root: str, out: str | None = None, table: str = "works") -> DataFrame:

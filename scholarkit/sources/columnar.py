@@ -22,6 +22,7 @@ from .. import catalog
 from ..functions.ids import numeric_key
 from ..functions.lists import append_list_arrays
 from ..runtime import scratch_path, shared_root
+from .editions import replace
 from .snapshot import Snapshot
 
 _PROGRESS_SCHEMA = T.StructType(
@@ -75,15 +76,19 @@ def _report(snap: Snapshot, out: str, tables) -> DataFrame:
 
 
 def snapshot_to_columnar(spark: SparkSession, root: str, out: str | None = None, text: bool = False) -> DataFrame:
-    """Write every core table as Parquet under ``out/<table>``; report rows and unconverted keys.
+    """Write every core table as Parquet to ``current(spark, out)/<table>``; report rows and unconverted keys.
 
+    A further run with the same ``out`` takes the place of the earlier one.
     With ``text`` the snapshot is tab-separated text, one ``<table>.tsv`` per table.
     """
     out = out or scratch_path(spark, "columnar")
     snap = Snapshot(spark, root, text=text)
-    for t in catalog.CORE_TABLES:
-        write_columnar_table(snap, t, out)
-    return _report(snap, out, catalog.CORE_TABLES)
+
+    def write(folder: str) -> None:
+        for t in catalog.CORE_TABLES:
+            write_columnar_table(snap, t, folder)
+
+    return _report(snap, replace(spark, out, write), catalog.CORE_TABLES)
 
 
 def input_state(snap: Snapshot, table: str) -> int:

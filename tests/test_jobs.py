@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict, deque
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scholarkit import catalog
 from scholarkit.plans import approx, authors, concepts, exchange, explore, graphs, lists, quality, texts, upserts
-from scholarkit.sources import columnar
+from scholarkit.sources import columnar, editions
 from scholarkit.sources.delimited import read_csv_lossless, write_csv_lossless
 from scholarkit.sources.snapshot import open_snapshot, read_table
 from scholarkit.streaming import jobs as streams
@@ -27,7 +28,6 @@ def pdf(root, table):
 
 
 def key_of(text):
-    import re
 
     if text is None or (isinstance(text, float) and math.isnan(text)):
         return None
@@ -113,6 +113,44 @@ def test_export_reload_keeps_pairs(spark, odd_root, scratch):
         assert r.doi == (None if pd.isna(want) else want)
 
 
+def test_exports_replace_earlier_output(spark, small_root, odd_root, scratch):
+    for job, table in ((exchange.export_reload, 1000), (exchange.csv_lossless_roundtrip, None)):
+        out = f"{scratch}/{job.__name__}"
+        job(spark, odd_root, out=out)
+        back = {r.id for r in job(spark, small_root, out=out).collect()}
+        assert back == set(pdf(small_root, "works")["id"][:table])
+    out = f"{scratch}/columnar"
+    columnar.snapshot_to_columnar(spark, odd_root, out)
+    columnar.snapshot_to_columnar(spark, small_root, out)
+    assert spark.read.parquet(f"{editions.current(spark, out)}/authors").count() == len(pdf(small_root, "authors"))
+
+
+def list_items(text: str | None) -> list[str] | None:
+    """The items of a list stored as text: quotes and brackets go, commas part items."""
+    return None if pd.isna(text) else re.sub(r'["\[\]]', "", text).split(",")
+
+
+def test_arrays_of_list_columns(spark, odd_root):
+    venues = pdf(odd_root, "venues")[["id", "issn"]].values.tolist()
+    jobs = [
+        (lists.venue_issns(spark, odd_root), "issn_array", venues),
+        (
+            lists.institution_acronyms(spark, odd_root),
+            "display_name_acronyms_array",
+            pdf(odd_root, "institutions")[["id", "display_name_acronyms"]].values.tolist(),
+        ),
+        (
+            lists.venue_id_issns(spark.read.parquet(f"{odd_root}/venues.parquet").select(F.col("id"), "issn")),
+            "issn_array",
+            venues,
+        ),
+    ]
+    for found, column, rows in jobs:
+        got = Counter((r.id, None if r[column] is None else tuple(r[column])) for r in found.collect())
+        assert any(items and len(items) > 1 for _, items in got)
+        assert got == Counter((i, None if (items := list_items(t)) is None else tuple(items)) for i, t in rows)
+
+
 def test_lossless_csv_keeps_awkward_text(spark, scratch):
     # Made-up strings chosen to break naive CSV handling.
     values = [None, "", " ", "  lead", "trail  ", 'a "quoted" word', "comma, inside", "back\\slash\\",
@@ -398,8 +436,9 @@ def test_columnar_conversion_and_restart(spark, odd_root, scratch):
     resumed = {r.table_name: r.n_rows for r in columnar.restartable_load(spark, odd_root, out).collect()}
     assert resumed == full
     loaded = columnar.loaded_tables(spark, out)
+    whole = editions.current(spark, f"{scratch}/one")
     for t in catalog.CORE_TABLES:
-        a = spark.read.parquet(f"{scratch}/one/{t}")
+        a = spark.read.parquet(f"{whole}/{t}")
         b = loaded[t]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert dict(loaded["works_authorships"].dtypes)["author_id"] == "bigint"

@@ -66,10 +66,10 @@ def test_command_line_runs_a_job(spark, small_root, scratch):
 
 
 def test_converted_snapshot_opens_as_stored(spark, small_root, scratch):
-    from scholarkit.sources import columnar
+    from scholarkit.sources import columnar, editions
 
     columnar.snapshot_to_columnar(spark, small_root, f"{scratch}/conv").collect()
-    converted = Snapshot(spark, f"{scratch}/conv", suffix="", declared=False)
+    converted = Snapshot(spark, editions.current(spark, f"{scratch}/conv"), suffix="", declared=False)
     ships = converted["works_authorships"]
     assert dict(ships.dtypes)["author_id"] == "bigint"
     assert "issn_array" in converted["venues"].columns
