@@ -28,7 +28,6 @@ def pdf(root, table):
 
 
 def key_of(text):
-
     if text is None or (isinstance(text, float) and math.isnan(text)):
         return None
     m = re.search(r"(?:^|/)[WACIV]?([0-9]+)\Z", text)
