@@ -61,6 +61,24 @@ def _mixed(first: np.ndarray, second: np.ndarray, factor: np.uint32) -> np.ndarr
     return (x ^ (x >> np.uint32(13))) * np.uint32(0xC2B2AE3D)
 
 
+def _numbered(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and each feature's place among them, from 1 on.
+
+    There are millions, so each is sorted together with where it stood, in one array.
+    """
+    keyed = features.astype(np.uint64) << np.uint64(32)
+    keyed |= np.arange(len(features), dtype=np.uint32)
+    keyed.sort()
+    stood = keyed.astype(np.uint32)
+    keyed >>= np.uint64(32)
+    new = np.append(True, keyed[1:] != keyed[:-1])
+    names = keyed[new].astype(np.uint32)
+    del keyed
+    places = np.empty(len(features), dtype=np.int32)
+    places[stood] = np.cumsum(new, dtype=np.int32)
+    return names, places
+
+
 def fit_ftrl(
     examples: list[np.ndarray],
     labels: list[int],
@@ -78,15 +96,14 @@ def fit_ftrl(
     """
     if not examples:
         return np.zeros(0, np.uint32), np.zeros(0), 0.0
-    names, flat = np.unique(np.concatenate(examples), return_inverse=True)
-    places = np.split(flat + 1, np.cumsum([len(e) for e in examples])[:-1])
+    names, places = _numbered(np.concatenate(examples))
+    places = np.split(places, np.cumsum([len(e) for e in examples])[:-1])
     z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
-    penalty = np.full(len(z), l1)
-    penalty[0] = 0.0
 
-    def weights(at: np.ndarray | slice) -> np.ndarray:
-        pull = np.sign(z[at]) * penalty[at] - z[at]
-        return np.where(np.abs(z[at]) > penalty[at], pull / ((beta + np.sqrt(n[at])) / alpha + l2), 0.0)
+    def weights(at: np.ndarray) -> np.ndarray:
+        penalty = np.where(at > 0, l1, 0.0)
+        pull = np.sign(z[at]) * penalty - z[at]
+        return np.where(np.abs(z[at]) > penalty, pull / ((beta + np.sqrt(n[at])) / alpha + l2), 0.0)
 
     order = np.random.default_rng(0)
     for _ in range(epochs):
@@ -98,9 +115,8 @@ def fit_ftrl(
             step = (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / alpha
             z[at] += gradient - step * w
             n[at] += gradient**2
-    w = weights(slice(None))
-    kept = np.flatnonzero(w[1:])
-    return names[kept], w[1:][kept], float(w[0])
+    found = np.flatnonzero((z[1:] > l1) | (z[1:] < -l1))
+    return names[found], weights(found + 1), float(weights(np.zeros(1, dtype=np.int64))[0])
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> DataFrame:
