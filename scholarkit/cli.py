@@ -19,15 +19,18 @@ from .plans import (
     disruption,
     exchange,
     explore,
+    graph_export,
     graphs,
     identifiers,
     lists,
     loading,
+    merging,
     mesh,
     models,
     monitoring,
     quality,
     structure,
+    subsets,
     suggestions,
     texts,
     trends,
@@ -40,7 +43,7 @@ from .streaming import jobs as streaming_jobs
 _MODULES = (
     explore, exchange, lists, loading, citations, authors, concepts, venues, mesh,
     identifiers, quality, texts, approx, graphs, models, monitoring,
-    disruption, structure, suggestions, trends, upserts, columnar, snapshot, streaming_jobs,
+    disruption, structure, suggestions, trends, upserts, merging, subsets, graph_export, columnar, snapshot, streaming_jobs,
 )
 
 
