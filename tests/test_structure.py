@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, product
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -71,6 +72,21 @@ def test_author_circle_closure(spark, small_root):
     assert_same_as_sql(structure.author_circle_closure(spark, small_root), structure.AUTHOR_CIRCLE_CLOSURE_SQL, small_root)
 
 
+def written(spark) -> int:
+    """Bytes that jobs have kept so far."""
+    return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+
+def test_triangles_of_large_groups_are_counted_without_being_listed(spark):
+    teams = {1: range(300), 2: (0, 1, 2), 3: (0, 500), 4: (1, 500), 5: (700,), 6: (600, 601)}
+    before = written(spark)
+    members = spark.createDataFrame([(g, n) for g, team in teams.items() for n in team], "`group` long, node long")
+    found = {r.node: tuple(r)[1:] for r in cores.group_triangles(members).collect()}
+    whole = math.comb(299, 2)
+    assert found == {n: (299, whole) for n in range(2, 300)} | {0: (300, whole + 1), 1: (300, whole + 1), 500: (2, 1), 600: (1, 0), 601: (1, 0)}
+    assert written(spark) - before < 2_000_000
+
+
 def test_author_reach(spark, small_root):
     key = r"TRY_CAST(regexp_extract(author_id, '(?:^|/)[WACIV]?([0-9]+)$', 1) AS BIGINT)"
     members = defaultdict(set)
