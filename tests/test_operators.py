@@ -157,3 +157,17 @@ def test_jaccard_pairs_rarely_miss_a_pair_at_the_threshold(spark):
     sets = [(2 * i + side, [f"{i}-{t}" for t in range(8)] + [f"{i}-own-{side}"]) for i in range(2000) for side in (0, 1)]
     found = jaccard_pairs(spark.createDataFrame(sets, "id long, toks array<string>"), "id", "toks", 0.8).count()
     assert 1996 <= found <= 2000
+
+
+def test_jaccard_pairs_miss_no_pair_of_any_size(spark):
+    # Pairs that share exactly 8, 16 and 40 of 10, 20 and 50 tokens, each side with as many of its own or all on one side.
+    sets, expected = [], set()
+    for i in range(9000):
+        own = (1, 2, 5)[i % 3]
+        left = own if i % 2 else 2 * own
+        shared = [f"{i}-{t}" for t in range(8 * own)]
+        for side, n in ((0, left), (1, 2 * own - left)):
+            sets.append((2 * i + side, shared + [f"{i}-own-{side}-{t}" for t in range(n)]))
+        expected.add((2 * i, 2 * i + 1))
+    found = jaccard_pairs(spark.createDataFrame(sets, "id long, toks array<string>"), "id", "toks", 0.8).collect()
+    assert {(r.key_a, r.key_b) for r in found} == expected and {r.jaccard for r in found} == {0.8}
