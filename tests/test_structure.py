@@ -68,6 +68,17 @@ def test_separate_cores(spark):
     assert cores.core_components(nothing, cores.core_numbers(nothing)).count() == 0
 
 
+def test_parts_of_dense_cores_need_few_links(spark, monkeypatch):
+    searched = []
+    search = cores.connected_components
+    monkeypatch.setattr(cores, "connected_components", lambda links: searched.append(links.count()) or search(links))
+    pairs = [(a, b) for start in (0, 100) for a, b in combinations(range(start, start + 40), 2)] + [(5, 200), (200, 105)]
+    neighbours = cores.undirected(spark.createDataFrame(pairs, "a long, b long"))
+    found = {tuple(r) for r in cores.core_components(neighbours, cores.core_numbers(neighbours)).collect()}
+    assert found == {(n, 39, start, 40) for start in (0, 100) for n in range(start, start + 40)} | {(200, 2, 0, 81)}
+    assert sum(searched) <= 2 * 81 * 39  # of 1,560 links, each in up to 39 cores
+
+
 def test_author_circle_closure(spark, small_root):
     assert_same_as_sql(structure.author_circle_closure(spark, small_root), structure.AUTHOR_CIRCLE_CLOSURE_SQL, small_root)
 
