@@ -510,6 +510,35 @@ def test_author_disambiguation_links_records_with_shared_evidence(spark, scratch
     assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
 
 
+def test_namesakes_that_share_only_concepts_form_no_pairs(spark, scratch, monkeypatch):
+    from datetime import datetime
+
+    from scholarkit.plans import models
+
+    # Made-up namesakes, each alone on a work about the same concept.
+    ts = datetime(2022, 1, 1)
+    people = [(i, None, "Jane Doe", None, 1, 1, None, "u", ts) for i in range(1, 9)]
+    tables = {
+        "authors": people,
+        "works_authorships": [(100 + i, "first", str(i), None) for i in range(1, 9)],
+        "works_concepts": [(100 + i, 100, 0.5) for i in range(1, 9)],
+        "concepts": [(100, None, "x", 1, None, 1, 1, None, None, "c", ts)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, catalog.schema(name)).write.parquet(f"{scratch}/{name}.parquet")
+    formed, count_pairs = [], models.pair_counts
+
+    def counted(*args):
+        pairs = count_pairs(*args)
+        formed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(models, "pair_counts", counted)
+    got = {r.author_id: r.person_id for r in models.author_disambiguation(spark, scratch).collect()}
+    assert got == {i: i for i in range(1, 9)}
+    assert sum(formed) == 0
+
+
 def test_month_and_trend_streams_resume_without_double_counting(spark, small_root, scratch):
     works = spark.read.parquet(f"{small_root}/works.parquet")
     early, late = works.randomSplit([0.6, 0.4], seed=11)
