@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from scholarkit.operators import profiles
 from scholarkit.operators.profiles import closest_profiles
 from scholarkit.plans import disruption, suggestions
 from scholarkit.sources.snapshot import Snapshot
@@ -56,6 +57,22 @@ def test_closest_profiles(spark, list_items, champions, least):
     assert good >= least * due
 
 
+def test_long_lists_are_divided_without_growing(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, feature, rng.random()) for i in range(120) for feature in rng.sample(range(11), 9)]
+    written, stage = [], profiles.stage
+
+    def counted(df, name):
+        staged = stage(df, name)
+        written.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(profiles, "stage", counted)
+    found = closest_profiles(spark.createDataFrame(rows, "item long, feature long, weight double"), 10, 20, 10)
+    assert found.groupBy("item").count().count() == 120
+    assert max(written) <= len(rows)
+
+
 def test_related_works_tell_what_is_listed(spark, small_root):
     listed = {tuple(r) for r in Snapshot(spark, small_root)["works_related_works"].select("work_id", "related_work_id").collect()}
     rows = suggestions.related_work_suggestions(spark, small_root).collect()
