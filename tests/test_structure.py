@@ -158,6 +158,12 @@ def test_field_main_paths(spark, small_root):
     assert {tuple(r) for r in structure.field_main_paths(spark, small_root).collect()} == expected
 
 
+def test_main_paths_are_not_gathered_on_the_driver(spark, small_root):
+    for found in (structure.chain_counts(spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")), structure.field_main_paths(spark, small_root)):
+        assert found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 counts = st.lists(st.integers(0, 9), min_size=1, max_size=9)
 
 
