@@ -9,6 +9,7 @@ from collections import Counter, defaultdict, deque
 import numpy as np
 from pyspark.sql import functions as F
 
+from scholarkit.operators import pairs
 from scholarkit.operators.graph import bfs_levels, min_label_components, pagerank
 from scholarkit.operators.latest import latest_by_key, merge_by_key
 from scholarkit.operators.minhash import jaccard_pairs
@@ -72,6 +73,15 @@ def test_merge_by_key_delta_wins_and_is_rerunnable(spark):
     assert sorted(once.collect()) == sorted(twice.collect()) == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", 50)
+    members = [(g, i) for g, team in enumerate((range(60), range(58, 90), range(30))) for i in team]
+    found = pair_counts(spark.createDataFrame(members, "g int, i int"), "g", "i")
+    want = brute_pairs(members, 1)
+    assert {(r.item_a, r.item_b): r.n for r in found.collect()} == want
+    assert found.rdd.getNumPartitions() >= len(want) // 50
+
+
 def numpy_pagerank(nodes, edges, d=0.85):
     idx = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)
