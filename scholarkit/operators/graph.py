@@ -9,11 +9,82 @@ rounds.  Convergence tests are single aggregated scalars returned to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import by_key, cut_lineage, laid_out, release, stage
 
+# Edges whose source lies in one block of nodes, on average.
+EDGES_AT_ONCE = 1 << 18
+
+
+def _lay_out(key: tuple, nodes: pa.Table, edges: pa.Table) -> pa.Table:
+    """A block's nodes and edges, and the nodes that it will send values to in each block (``to``)."""
+    ids = np.sort(nodes.column("id").to_numpy())
+    to, dst = (edges.column(c).to_numpy() for c in ("to", "dst"))
+    order = np.lexsort((dst, to))
+    to, dst = to[order], dst[order]
+    new = np.ones(len(to), bool)
+    new[1:] = (to[1:] != to[:-1]) | (dst[1:] != dst[:-1])
+    src = np.searchsorted(ids, edges.column("src").to_numpy()[order]).astype("int32")
+    place = (np.cumsum(new) - 1).astype("int32")
+    blocks, starts = np.unique(to[new], return_index=True)
+    own = key[0].as_py()
+    rows = [(own, -1, ids.tobytes(), src.tobytes(), place.tobytes(), blocks.tobytes(), starts.tobytes())]
+    rows += [(int(t), own, part.tobytes(), b"", b"", b"", b"") for t, part in zip(blocks, np.split(dst[new], starts[1:]))]
+    return pa.table(dict(zip(("block", "sender", "ids", "src", "place", "blocks", "starts"), map(list, zip(*rows)))))
+
+
+def _received(rows: pa.Table, column: str, kind: str) -> np.ndarray:
+    """What all blocks sent, in the order of their numbers."""
+    rows = rows.filter(pc.greater_equal(rows.column("sender"), 0)).sort_by("sender")
+    return np.frombuffer(b"".join(rows.column(column).to_pylist()), kind)
+
+
+def _find_slots(rows: pa.Table) -> pa.Table:
+    """The block's own row with ``slots``: which of its nodes each value it receives is for."""
+    own = rows.filter(pc.equal(rows.column("sender"), -1))
+    ids = np.frombuffer(own.column("ids")[0].as_py(), "int64")
+    slots = np.searchsorted(ids, _received(rows, "ids", "int64")).astype("int32")
+    return own.drop_columns(["sender"]).append_column("slots", pa.array([slots.tobytes()], pa.binary()))
+
+
+def _pass_on(damping: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """One round of a block: its new values from those it received, and the shares of these for other blocks."""
+
+    def step(links: pa.Table, sent: pa.Table) -> pa.Table:
+        block = links.column("block")[0].as_py()
+        size = len(links.column("ids")[0].as_py()) // 8
+        src, place, slots = (np.frombuffer(links.column(c)[0].as_py(), "int32") for c in ("src", "place", "slots"))
+        blocks, starts = (np.frombuffer(links.column(c)[0].as_py(), "int64") for c in ("blocks", "starts"))
+        before, y = np.zeros(size), np.ones(size)
+        if len(sent):
+            before = np.frombuffer(sent.filter(pc.equal(sent.column("sender"), -1)).column("shares")[0].as_py())
+            y += damping * np.bincount(slots, _received(sent, "shares", "float64"), size)
+        shares = np.bincount(place, (y / np.maximum(np.bincount(src, minlength=size), 1))[src])
+        parts = np.split(shares, starts[1:]) if len(starts) else []
+        n = len(parts)
+        return pa.table({
+            "block": pa.array([block, *blocks.tolist()], pa.int64()),
+            "sender": pa.array([-1] + [block] * n, pa.int64()),
+            "shares": pa.array([y.tobytes()] + [part.tobytes() for part in parts], pa.binary()),
+            "change": pa.array([np.abs(y - before).sum()] + [0.0] * n),
+            "total": pa.array([y.sum()] + [0.0] * n),
+        })
+
+    return step
+
+
+def _values(links: pa.Table, sent: pa.Table) -> pa.Table:
+    """``id, y`` of a block's nodes."""
+    own = sent.filter(pc.equal(sent.column("sender"), -1))
+    return pa.table({"id": np.frombuffer(links.column("ids")[0].as_py(), "int64"), "y": np.frombuffer(own.column("shares")[0].as_py())})
+
 
 def pagerank(
     nodes: DataFrame,
@@ -35,51 +106,48 @@ def pagerank(
     Iterates until the L1 change of y over one round, relative to its sum, is
     below ``tol``; the change is tested every ``check_every`` rounds, so rounds
     in between run in the same Spark job as the test.
+
+    Nodes are dealt into blocks that keep their out-links as arrays.  In a round
+    each block sends every other one array of shares, whose order was agreed on
+    before, so neither links nor ids move again.
     """
-    nodes = cut_lineage(nodes.select("id"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Edges carry their source's out-degree; they are the only large input of a round.
-    # They are laid out by source and cached once, so that a round moves only ranks to them.
-    spread = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", "deg"))
-    weighted = weighted.repartition(spread, "src").sortWithinPartitions("src").persist()
-    weighted.count()  # the planner knows the layout only once it is there
-    # Only nodes with in-links change: every other node keeps y = 1, so a round
-    # is one join of the edges with the changing values and one aggregation.
-    y = None
-    # Cached rounds not yet computed by a convergence test; released after it.
+    edges = stage(edges.select(F.col("src").cast("long"), F.col("dst").cast("long")), "links")
+    nodes = nodes.select(F.col("id").cast("long"))
+    n_blocks = edges.count() // EDGES_AT_ONCE + 1
+
+    def block(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(n_blocks))
+
+    by_block = nodes.withColumn("block", block("id")).groupBy("block")
+    leaving = edges.select(block("src").alias("block"), "src", block("dst").alias("to"), "dst").groupBy("block")
+    binaries = "src binary, place binary, blocks binary, starts binary"
+    asked = by_block.cogroup(leaving).applyInArrow(_lay_out, f"block long, sender long, ids binary, {binaries}")
+    links = asked.groupBy("block").applyInArrow(_find_slots, f"block long, ids binary, {binaries}, slots binary")
+    links = laid_out(links, "block")
+    step, schema = _pass_on(damping), "block long, sender long, shares binary, change double, total double"
+    sent = edges.sparkSession.createDataFrame([], schema)
+    # Cached rounds, released once a later one has been tested.
     held: list[DataFrame] = []
     for round_no in range(1, max_rounds + 1):
-        sources = weighted if y is None else weighted.join(y.withColumnRenamed("id", "src"), "src", "left")
-        value = F.lit(1.0) if y is None else F.coalesce("y", F.lit(1.0))
-        new = sources.groupBy(F.col("dst").alias("id")).agg(
-            (F.lit(1.0) + F.lit(damping) * F.sum(value / F.col("deg"))).alias("y")
-        )
-        new = cut_lineage(new) if round_no % checkpoint_every == 0 else new.persist()
+        sent = links.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(step, schema)
+        sent = cut_lineage(sent) if round_no % checkpoint_every == 0 else sent.persist()
+        held.append(sent)
         if round_no % check_every and round_no < max_rounds:
-            if y is not None:
-                held.append(y)
-            y = new
             continue
-        if y is None:
-            change, total = new.agg(F.sum(F.col("y") - F.lit(1.0)), F.sum("y")).first()
-        else:
-            change, total = new.join(y.withColumnRenamed("y", "_old"), "id", "left").agg(
-                F.sum(F.abs(F.col("y") - F.coalesce("_old", F.lit(1.0)))), F.sum("y")
-            ).first()
-            for frame in held + [y]:
-                frame.unpersist()
-            held = []
-        y = new
+        change, total = sent.agg(F.sum("change"), F.sum("total")).first()
+        for frame in held[:-1]:
+            frame.unpersist()
+        held = [sent]
         if total is None or change <= tol * total:
             break
     else:
         raise RuntimeError("ranks did not settle within max_rounds")
-    weighted.unpersist()
-    full = nodes.join(y, "id", "left") if y is not None else nodes.withColumn("y", F.lit(1.0))
-    full = full.select("id", F.coalesce("y", F.lit(1.0)).alias("y"))
-    total = full.agg(F.sum("y")).first()[0] or 1.0
-    return full.select("id", (F.col("y") / F.lit(total)).alias("rank"))
+    found = links.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(_values, "id long, y double")
+    found = stage(found.select("id", (F.col("y") / F.lit(total or 1.0)).alias("rank")), "ranks")
+    links.unpersist()
+    sent.unpersist()
+    release(edges)
+    return found
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict, deque
 import numpy as np
 from pyspark.sql import functions as F
 
-from scholarkit.operators import pairs
+from scholarkit.operators import graph, pairs
 from scholarkit.operators.graph import bfs_levels, min_label_components, pagerank
 from scholarkit.operators.latest import latest_by_key, merge_by_key
 from scholarkit.operators.minhash import jaccard_pairs
@@ -114,6 +114,16 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - want[v]) < 1e-9
 
 
+def test_pagerank_of_nodes_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", 12)  # several blocks
+    edges = [(v, u) for v in range(1, 30) for u in {v // 2, v // 3, 0}]
+    nodes = list(range(32))
+    made = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.id: r.rank for r in pagerank(spark.createDataFrame([(v,) for v in nodes], "id long"), made).collect()}
+    want = numpy_pagerank(nodes, edges)
+    assert got.keys() == want.keys() and all(abs(got[v] - want[v]) < 1e-9 for v in nodes)
+
+
 def test_components_match_union_find(spark):
     links = [(1, 100), (2, 100), (3, 101), (4, 101), (2, 102), (4, 102), (5, 103), (6, 104), (7, 104), (7, 105)]
     df = spark.createDataFrame(links, "author long, work long")
