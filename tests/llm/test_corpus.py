@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 from math import comb
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -219,6 +220,18 @@ def test_repeated_strings(docs, none):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_repeated_strings_keep_little_on_disk(spark):
+    # Made-up texts that share a passage between different neighbours.
+    shared = prose(400)
+    texts = [f"{prose(40)} {shared[i:]} {prose(40)}" for i in range(200)]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {f for f in folder.rglob("*.parquet") if f.is_file()}
+    found = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kept = sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file() and f not in before)
+    assert kept < 0.25 * sum(map(len, texts))
+    assert all(r.n_removed >= len(shared) - r.doc_id - 1 for r in found.collect())
+
+
 def test_languages_of_held_out_texts(spark, none):
     # Two invented languages with different endings.
     rows = [(i, " ".join(w + ("ish" if i % 2 else "ow") for w in _rng.choice(WORDS, 30)), f"l{i % 2}") for i in range(40)]
